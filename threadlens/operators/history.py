@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.core import epoch_to_timestamp, simple_lower, strip_ws
+from threadlens.operators.common import bounded_broadcast
 from threadlens.operators.ingest import valid_authors
 from threadlens.schemas import CATEGORY_PREFIXES, COMMUNITY_COLUMNS, NAMED_COMMUNITIES, USER_COLUMNS
 
@@ -169,7 +170,7 @@ def community_totals(activity: DataFrame, authors: DataFrame, communities: DataF
     per community when it is joined."""
     h = history_by_community(activity, normalized_community(F.col("subreddit")))
     h = h.join(authors.select("author"), "author", "left_semi")
-    matched = h.join(F.broadcast(communities), "community")
+    matched = h.join(bounded_broadcast(communities), "community")
     weighted = matched.select("author", "category", "kind",
                               (F.col("n") * F.col("listed")).alias("n"),
                               (F.col("karma") * F.col("listed")).alias("karma"))
