@@ -144,6 +144,9 @@ group_totals AS (
   GROUP BY h.author, g.category, h.kind)
 """
 
+# The same chain without the comment-table CTEs, for composing larger queries.
+USER_PART = USER_CTES.removeprefix(COMMENT_TABLE_CTES)
+
 
 def _feature_select() -> str:
     parts = []

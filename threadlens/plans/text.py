@@ -131,6 +131,9 @@ text_all AS (
   JOIN spelling e USING (comment_id))
 """
 
+# The same chain without the comment-table CTEs, for composing larger queries.
+TEXT_PART = TEXT_CTES.removeprefix(COMMENT_TABLE_CTES)
+
 TEXT_FEATURES_SQL = f"""WITH {TEXT_CTES}
 SELECT a.* FROM text_all a JOIN texts t USING (comment_id) WHERE t.parent_id = 't3_' || t.post_id
 """

@@ -103,6 +103,9 @@ network AS (
   WHERE n.is_top)
 """
 
+# The same chain without the comment-table CTEs, for composing larger queries.
+TREE_PART = TREE_CTES.removeprefix(COMMENT_TABLE_CTES)
+
 COMMENT_ROOTS_SQL = f"""WITH {TREE_CTES}
 SELECT n.comment_id, n.post_id, w.root_id, w.depth::BIGINT AS depth
 FROM nodes n LEFT JOIN walk w ON w.comment_id = n.comment_id
