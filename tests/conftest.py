@@ -18,10 +18,8 @@ def spark():
     session = build_session("threadlens-tests", master="local[4]", shuffle_partitions=8,
                             extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="threadlens-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="threadlens-tests-"))
     yield session
     session.stop()
 

@@ -35,6 +35,7 @@ def build_session(app_name: str = "threadlens", master: str | None = None,
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -48,15 +49,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and persisted tables.
 
     Reads ``spark.checkpoint.dir`` from the session (or the context's checkpoint folder).
-    Only in local mode, when neither is set, a new scratch folder is made and registered.
+    Only in local mode, when neither is set, a new scratch folder is made and registered
+    as the context's checkpoint folder.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
+    configured = sc.getConf().get(_CHECKPOINT_KEY, None) or spark.conf.get(_CHECKPOINT_KEY, None)
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
-        base = current.get()
         # The context stores a per-application sub-folder; its parent is the setting.
-        return configured or os.path.dirname(base.rstrip("/"))
+        return configured or os.path.dirname(current.get().rstrip("/"))
     if configured:
         sc.setCheckpointDir(configured)
         return configured
@@ -64,7 +65,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage reachable by all executors")
     local = tempfile.mkdtemp(prefix="threadlens-")
-    spark.conf.set(_CHECKPOINT_KEY, local)
     sc.setCheckpointDir(local)
     return local
 
