@@ -215,3 +215,20 @@ SELECT m.comment_id, d.score, m.misinformation,
        row_number() OVER (ORDER BY d.score, m.comment_id) AS position
 FROM matrix m JOIN dataset d ON d.comment_id = m.comment_id
 """
+
+
+def cap_baselines(spark: SparkSession, base: str) -> DataFrame:
+    rows = labelled(spark, base).select("split", F.col(LABEL).alias("label"))
+    return ev.cap_baselines(rows)
+
+
+CAP_BASELINES_SQL = f"""WITH {LABELLED_CTES},
+t AS (SELECT count(*)::DOUBLE AS n, coalesce(sum(misinformation), 0)::DOUBLE AS p
+      FROM matrix WHERE split = 'test')
+SELECT DISTINCT ON (line, x) line, x, y FROM (
+  SELECT 'random' AS line, 0.0::DOUBLE AS x, 0.0::DOUBLE AS y FROM t
+  UNION ALL SELECT 'random', n, p FROM t
+  UNION ALL SELECT 'perfect', 0.0, 0.0 FROM t
+  UNION ALL SELECT 'perfect', p, p FROM t
+  UNION ALL SELECT 'perfect', n, p FROM t)
+"""
