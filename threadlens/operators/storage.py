@@ -27,11 +27,19 @@ def assert_unique(df: DataFrame, key: list[str] | str, what: str = "table") -> N
         raise DuplicateKeyError(f"{what}: key {values} occurs {repeated[0]['count']} times")
 
 
+def spread_by(df: DataFrame, partition_col: str = "post_id", tie: str = "comment_id") -> DataFrame:
+    """Range-partition rows by (partition column, unique id) before a partitioned write.
+    Ranges come from a sample of the keys, so a post holding a large share of all rows is
+    split across several tasks (each writing its own file of it), while small posts share
+    a task and each task writes few files."""
+    cols = [partition_col] + ([tie] if tie in df.columns else [])
+    return df.repartitionByRange(*cols)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "post_id") -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions present
-    in ``df``. Rows are clustered by the partition column first, so each task writes few
-    files per partition."""
-    (df.repartition(partition_col)
+    in ``df``."""
+    (spread_by(df, partition_col)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadlens.functions.core import hash_bucket
 from threadlens.operators.common import materialize
+from threadlens.operators.storage import spread_by
 from threadlens.operators.history import COMMENT, POST, item_karma, user_authors
 from threadlens.schemas import RAW, USER_COLUMNS
 
@@ -68,7 +69,7 @@ def users_from_history(authors: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _write_buckets(df: DataFrame, path: str) -> None:
-    (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spread_by(df, "bucket", "author").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
 
 
@@ -77,7 +78,7 @@ def read_users(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_user_history(spark: SparkSession, activity_dir: str, comments: DataFrame,
-                        profiles: DataFrame, path: str, checkpoint: str, buckets: int = 16,
+                        profiles: DataFrame, path: str, checkpoint: str, buckets: int = 64,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start maintaining the user table at ``path`` (with its long-form history at
     ``path + '_history'``) from activity files in ``activity_dir``."""
