@@ -117,9 +117,10 @@ def scan_archive_comments(archive: DataFrame, posts: DataFrame) -> DataFrame:
 
 def listed_comments(comment_ids: DataFrame) -> DataFrame:
     """One row per listed comment id with its post. A listing can repeat a pair; rows of
-    the same id are copies, so de-duplicating on ``id`` is exact and leaves the result
-    hash-partitioned by id."""
-    return comment_ids.select("id", "post_id").where(F.col("id").isNotNull()).dropDuplicates(["id"])
+    the same id are copies, so a distinct over (id, post_id) is one row per id. It is a
+    hash aggregate on the grouping keys alone (no per-row aggregate buffers), with
+    map-side partial de-duplication."""
+    return comment_ids.select("id", "post_id").where(F.col("id").isNotNull()).distinct()
 
 
 def chosen_archive_copies(comment_ids: DataFrame, archive: DataFrame) -> DataFrame:

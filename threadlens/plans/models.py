@@ -31,9 +31,10 @@ from threadlens.schemas import MODEL_FEATURES
 from threadlens.session import work_path
 
 
-def labelled(spark: SparkSession, base: str) -> DataFrame:
+def labelled(spark: SparkSession, base: str, dataset: DataFrame | None = None) -> DataFrame:
     """The checked feature matrix with its split column, materialised."""
-    matrix = check_features(to_matrix(dataset_table(spark, base)))
+    dataset = dataset_table(spark, base) if dataset is None else dataset
+    matrix = check_features(to_matrix(dataset))
     return materialize(with_split(matrix))
 
 
@@ -75,8 +76,9 @@ def standardize(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rank_comments(spark: SparkSession, base: str) -> DataFrame:
-    dataset = dataset_table(spark, base).select("comment_id", "score")
-    rows = labelled(spark, base).select("comment_id", LABEL).join(dataset, "comment_id")
+    dataset = dataset_table(spark, base)
+    scores = dataset.select("comment_id", "score")
+    rows = labelled(spark, base, dataset).select("comment_id", LABEL).join(scores, "comment_id")
     return ev.rank_comments(rows)
 
 
