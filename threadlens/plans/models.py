@@ -28,7 +28,7 @@ from threadlens.operators import evaluation as ev
 from threadlens.operators.common import materialize
 from threadlens.plans.dataset import DATASET_CTES, dataset_table
 from threadlens.schemas import MODEL_FEATURES
-from threadlens.session import work_path
+from threadlens.session import path_exists, work_path
 
 
 def labelled(spark: SparkSession, base: str, dataset: DataFrame | None = None) -> DataFrame:
@@ -99,14 +99,9 @@ def predict_saved_model(spark: SparkSession, base: str, name: str = clf.RANDOM_F
     saved first when no saved model exists)."""
     rows = labelled(spark, base)
     path = model_path(spark, base, name)
-    try:
-        model = PipelineModel.load(path)
-    except Exception as err:  # a missing folder surfaces as a JVM error
-        if "does not exist" not in str(err) and "not found" not in str(err).lower():
-            raise
+    if not path_exists(spark, path):
         _train(spark, base, name, rows)
-        model = PipelineModel.load(path)
-    return clf.predict(model, rows, name)
+    return clf.predict(PipelineModel.load(path), rows, name)
 
 
 def credibility_models(spark: SparkSession, base: str) -> DataFrame:

@@ -76,3 +76,10 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         segments.append(uuid.uuid4().hex)
     return "/".join([base.rstrip("/"), *segments])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -21,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadlens.functions.core import hash_bucket
 from threadlens.operators.common import materialize
-from threadlens.operators.storage import spread_by
 from threadlens.operators.history import COMMENT, POST, item_karma, user_authors
+from threadlens.operators.storage import spread_by
 from threadlens.schemas import RAW, USER_COLUMNS
+from threadlens.session import path_exists
 
 HISTORY_SCHEMA = "bucket int, author string, kind string, community string, n bigint, karma bigint"
 HISTORY_COLUMNS = ["bucket", "author", "kind", "community", "n", "karma"]
@@ -33,14 +34,9 @@ def author_bucket(buckets: int):
     return F.pmod(hash_bucket("author"), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -84,7 +80,7 @@ def stream_user_history(spark: SparkSession, activity_dir: str, comments: DataFr
     ``path + '_history'``) from activity files in ``activity_dir``."""
     history_path = path + "_history"
     authors = materialize(user_authors(comments, profiles).withColumn("bucket", author_bucket(buckets)))
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         empty_history = spark.createDataFrame([], HISTORY_SCHEMA)
         _write_buckets(materialize(users_from_history(authors, empty_history)), path)
 
