@@ -134,3 +134,36 @@ def test_boosted_tree_importances_sum_to_one(spark):
     model = clf.fit(df.where(F.col("split") == "train"), clf.BOOSTED_TREES, {"rounds": 10}, features=cols)
     pairs = clf.feature_importances(model, cols)
     assert abs(sum(v for _, v in pairs) - 1.0) < 1e-9 and all(v >= 0 for _, v in pairs)
+
+
+def test_boosting_prefixes_equal_the_smaller_models(spark):
+    df, cols = _planted(spark, n=160)
+    train = df.where(F.col("split") == "train")
+    big = clf.fit(train, clf.BOOSTED_TREES, {"rounds": 12}, features=cols)
+    prefix = clf.prefix_accuracies(big, clf.BOOSTED_TREES, df, [5, 12])
+    for rounds in (5, 12):
+        small = clf.fit(train, clf.BOOSTED_TREES, {"rounds": rounds}, features=cols)
+        assert abs(prefix[rounds] - clf.accuracy(clf.predict(small, df, clf.BOOSTED_TREES))) < 1e-12
+
+
+def test_forest_prefix_of_all_trees_equals_the_forest(spark):
+    df, cols = _planted(spark, n=160)
+    model = clf.fit(df.where(F.col("split") == "train"), clf.RANDOM_FOREST, {"trees": 9}, features=cols)
+    prefix = clf.prefix_accuracies(model, clf.RANDOM_FOREST, df, [1, 9])
+    assert abs(prefix[9] - clf.accuracy(clf.predict(model, df, clf.RANDOM_FOREST))) < 1e-12
+    assert 0.0 <= prefix[1] <= 1.0
+
+
+def test_grid_search_marks_one_best_candidate_per_model(spark):
+    from threadlens.models import tuning
+    df, cols = _planted(spark, n=160)
+    grid = {clf.RANDOM_FOREST: [{"trees": t, "impurity": "entropy"} for t in (1, 2, 3)],
+            clf.BOOSTED_TREES: [{"depth": 2, "rate": 0.2, "rounds": n} for n in (3, 6)]}
+    result = tuning.grid_search(spark, df.where(F.col("split") == "train"), grid, folds=3,
+                                features=cols).collect()
+    assert len(result) == 5
+    for model in (clf.RANDOM_FOREST, clf.BOOSTED_TREES):
+        rows = [r for r in result if r.model == model]
+        assert sum(r.best for r in rows) == 1
+        best = [r for r in rows if r.best][0]
+        assert best.mean_accuracy == max(r.mean_accuracy for r in rows)

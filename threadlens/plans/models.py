@@ -126,12 +126,14 @@ def cross_validate(spark: SparkSession, base: str) -> DataFrame:
     return tuning.cross_validate(spark, clf.train_rows(rows))
 
 
-# A compact grid registered as the default job: the full search space of
-# ``tuning.default_grid`` needs about 30,000 fits.
+# The grid of the registered job: the full forest grid (one fit per fold, scored by tree
+# prefixes), boosting rounds 90..150 by 3 at depth 4 and rate 0.21 (one fit per fold), and
+# three SVM penalties. The full search space, ``tuning.default_grid()``, is a parameter;
+# it needs over 7,000 fits at 10 folds even with prefix scoring.
 COMPACT_GRID = {
-    clf.RANDOM_FOREST: [{"trees": t, "impurity": "entropy"} for t in (10, 47, 99)],
-    clf.BOOSTED_TREES: [{"depth": d, "rate": 0.21, "rounds": 138} for d in (2, 4)],
-    clf.KERNEL_SVM: [{"C": c, "gamma": 0.04, "kernel": "rbf"} for c in (0.1, 2.1)],
+    clf.RANDOM_FOREST: [{"trees": t, "impurity": "entropy"} for t in range(1, 100)],
+    clf.BOOSTED_TREES: [{"depth": 4, "rate": 0.21, "rounds": n} for n in range(90, 151, 3)],
+    clf.KERNEL_SVM: [{"C": c, "gamma": 0.04, "kernel": "rbf"} for c in (0.1, 1.1, 2.1)],
 }
 
 
