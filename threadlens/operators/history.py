@@ -28,10 +28,13 @@ def item_karma() -> Column:
 
 
 def unique_items(activity: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Each history item once (rows of the same item id are copies). ``as_of`` optionally
-    keeps only items created before a time, to exclude activity after a post."""
+    """Each history item once. Rows of the same item id are copies, so a distinct over
+    the item's columns keeps one row per item; it is a hash aggregate on the keys with
+    map-side partial de-duplication, spread by the item (not the author), so an account
+    holding a large share of all rows is not sent to one task. ``as_of`` optionally keeps
+    only items created before a time, to exclude activity after a post."""
     items = activity if as_of is None else activity.where(F.col("created_utc") < as_of)
-    return items.dropDuplicates(["item_id"])
+    return items.select("item_id", "author", "kind", "subreddit", "score", "score_hidden").distinct()
 
 
 def history_by_community(activity: DataFrame, community: Column | None = None) -> DataFrame:
