@@ -114,6 +114,10 @@ def test_pca_and_fisher_axes_match_numpy(spark):
     top = expected[:, np.argmax(values)]
     assert abs(abs(float(vectors[:, 0] @ top)) - 1.0) < 1e-8
     assert abs(ratio.sum() - 1.0) < 1e-9
+    shares = projections.explained_variance(df, cols)
+    assert [c for c, *_ in shares] == [1, 2, 3, 4]
+    assert np.allclose([v for _, v, _, _ in shares], np.sort(values)[::-1], atol=1e-9)
+    assert abs(shares[-1][3] - 1.0) < 1e-9
     w = projections.fisher_axis(df, cols)
     m0, m1 = x[y == 0].mean(axis=0), x[y == 1].mean(axis=0)
     sw = sum((x[y == c] - x[y == c].mean(axis=0)).T @ (x[y == c] - x[y == c].mean(axis=0)) for c in (0, 1))

@@ -74,6 +74,19 @@ def principal_axes(train: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.nd
     return mean, vectors, ratio
 
 
+def explained_variance(train: DataFrame, cols: list[str]) -> list[tuple[int, float, float, float]]:
+    """Per principal component, by variance descending: (component, variance, share of
+    the total, cumulative share)."""
+    (n, s, xx), = moments(train, cols).values()
+    mean = s / n
+    cov = xx / n - np.outer(mean, mean)
+    values = np.sort(np.maximum(np.linalg.eigvalsh((cov + cov.T) / 2.0), 0.0))[::-1]
+    total = values.sum()
+    shares = values / total if total > 0 else np.zeros_like(values)
+    cumulative = np.cumsum(shares)
+    return [(i + 1, float(v), float(r), float(c)) for i, (v, r, c) in enumerate(zip(values, shares, cumulative))]
+
+
 def pca_projection(scaled: DataFrame, cols: list[str], k: int = 2, keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns plus pc1..pck for every row; axes fitted on the train rows."""
     keep = keep or ["comment_id", "split", "misinformation"]

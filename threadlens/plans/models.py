@@ -156,6 +156,15 @@ def pca_projection(spark: SparkSession, base: str) -> DataFrame:
     return proj.pca_projection(scaled(spark, base), z_columns())
 
 
+def explained_variance(spark: SparkSession, base: str) -> DataFrame:
+    """Variance of each principal component of the standardised training features, its
+    share of the total and the cumulative share, to choose how many components to keep."""
+    rows = scaled(spark, base)
+    data = proj.explained_variance(rows.where(F.col("split") == TRAIN), z_columns())
+    return spark.createDataFrame(
+        data, "component bigint, variance double, share double, cumulative_share double")
+
+
 def lda_projection(spark: SparkSession, base: str) -> DataFrame:
     return proj.lda_projection(scaled(spark, base), z_columns())
 
