@@ -125,14 +125,18 @@ def _count_map(kind: str, value: str) -> Column:
     return F.map_from_entries(F.collect_list(entry))
 
 
-def build_users(comments: DataFrame, profiles: DataFrame, activity: DataFrame) -> DataFrame:
+def build_users(comments: DataFrame, profiles: DataFrame, activity: DataFrame,
+                history: DataFrame | None = None) -> DataFrame:
     """The 11-column user table: one row per comment author with a profile.
 
     Maps are keyed by the community exactly as written; karma totals come from the
     profile, count totals from the history listing, so karma need not equal the map sum.
+    ``history`` is an already computed ``history_by_community(activity)``, to share one
+    pass over the activity table between several uses.
     """
     authors = user_authors(comments, profiles)
-    h = history_by_community(activity).join(authors.select("author"), "author", "left_semi")
+    h = history_by_community(activity) if history is None else history
+    h = h.join(authors.select("author"), "author", "left_semi")
     maps = h.groupBy("author").agg(
         _count_map(COMMENT, "n").alias("subreddit_comment_count"),
         _count_map(COMMENT, "karma").alias("subreddit_comment_karma"),
@@ -166,12 +170,18 @@ def feature_communities(categories: DataFrame, distinct: bool = False) -> DataFr
     return load_categories(categories, distinct).unionByName(named)
 
 
-def community_totals(activity: DataFrame, authors: DataFrame, communities: DataFrame) -> DataFrame:
+def community_totals(activity: DataFrame, authors: DataFrame, communities: DataFrame,
+                     history: DataFrame | None = None) -> DataFrame:
     """Long form (author, prefix, four measures) of the authors' history in each feature
     community group; each matching item counts once per listing of its community. The
     history is reduced before it meets the authors, so a heavy account is already one row
-    per community when it is joined."""
-    h = history_by_community(activity, normalized_community(F.col("subreddit")))
+    per community when it is joined. With ``history`` (per community as written) the
+    names are normalised and the spellings summed, with no new pass over ``activity``."""
+    if history is None:
+        h = history_by_community(activity, normalized_community(F.col("subreddit")))
+    else:
+        h = history.groupBy("author", "kind", normalized_community(F.col("community")).alias("community")) \
+            .agg(F.sum("n").alias("n"), F.sum("karma").alias("karma"))
     h = h.join(authors.select("author"), "author", "left_semi")
     matched = h.join(bounded_broadcast(communities), "community")
     weighted = matched.select("author", "category", "kind",
@@ -195,10 +205,10 @@ def category_totals(authors: DataFrame, activity: DataFrame, categories: DataFra
 
 
 def user_features(authors: DataFrame, activity: DataFrame, categories: DataFrame,
-                  distinct: bool = False) -> DataFrame:
+                  distinct: bool = False, history: DataFrame | None = None) -> DataFrame:
     """The 20 community columns per author (12 partisan, 8 named-community); 0 for no
     history. One aggregate over the long form computes all of them."""
-    totals = community_totals(activity, authors, feature_communities(categories, distinct))
+    totals = community_totals(activity, authors, feature_communities(categories, distinct), history)
     aggs = []
     for col in COMMUNITY_COLUMNS:
         prefix, rest = col.split("_subreddit_")

@@ -17,6 +17,7 @@ from threadlens.operators import dataset as ops
 from threadlens.operators import storage
 from threadlens.operators import threads as tree_ops
 from threadlens.operators.common import materialize
+from threadlens.operators.history import history_by_community, user_authors
 from threadlens.operators.history import user_features as community_features
 from threadlens.operators.ingest import top_level_comments
 from threadlens.plans.history import USER_FEATURES_CTE, USER_PART, user_table
@@ -56,10 +57,14 @@ def assemble(spark: SparkSession, base: str, strict: bool = True) -> Assembly:
     """Build every piece of the dataset and join them, checking each join."""
     tables = ForumTables(spark, base)
     comments = materialize(comment_table(tables))
-    users = materialize(user_table(tables, comments))
+    # One pass over the history serves both the user maps and the community features.
+    authors = user_authors(comments, tables.profiles).select("author")
+    history = materialize(history_by_community(tables.activity).join(authors, "author", "left_semi"))
+    users = materialize(user_table(tables, comments, history))
     top = top_level_comments(comments)
     comment_feats = materialize(comment_side(tables, comments))
-    user_feats = community_features(users.select("author"), tables.activity, tables.categories)
+    user_feats = community_features(users.select("author"), tables.activity, tables.categories,
+                                    history=history)
     ages = ops.account_age(comments, tables.posts, tables.profiles)
     report = ops.MergeReport()
     dataset = ops.build_dataset(comments, users, user_feats, comment_feats, ages, report, strict)

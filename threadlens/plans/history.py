@@ -13,10 +13,11 @@ from threadlens.session import work_path
 from threadlens.sources import ForumTables
 
 
-def user_table(tables: ForumTables, comments: DataFrame | None = None) -> DataFrame:
+def user_table(tables: ForumTables, comments: DataFrame | None = None,
+               history: DataFrame | None = None) -> DataFrame:
     """The 11-column user table for the authors of a snapshot's comment table (lazy)."""
     comments = comment_table(tables) if comments is None else comments
-    return ops.build_users(comments, tables.profiles, tables.activity)
+    return ops.build_users(comments, tables.profiles, tables.activity, history)
 
 
 def build_users(spark: SparkSession, base: str) -> DataFrame:
