@@ -15,6 +15,9 @@ CASES = [
     ("check_merge", jobs.check_merge, jobs.CHECK_MERGE_SQL),
     ("weak_labels", jobs.weak_labels, jobs.WEAK_LABELS_SQL),
     ("post_label_summary", jobs.post_label_summary, jobs.POST_LABEL_SUMMARY_SQL),
+    ("attach_user_features", jobs.attach_user_features, jobs.ATTACH_USER_FEATURES_SQL),
+    ("attach_comment_features", jobs.attach_comment_features, jobs.ATTACH_COMMENT_FEATURES_SQL),
+    ("combine_datasets", jobs.combine_datasets, jobs.COMBINE_DATASETS_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     ("unique_post_subreddits", jobs.unique_post_subreddits, jobs.UNIQUE_POST_SUBREDDITS_SQL),
     ("unique_comment_subreddits", jobs.unique_comment_subreddits, jobs.UNIQUE_COMMENT_SUBREDDITS_SQL),
     ("load_post_frames", jobs.load_post_frames, jobs.LOAD_POST_FRAMES_SQL),
+    ("user_profiles", jobs.user_profiles, jobs.USER_PROFILES_SQL),
 ]
 
 

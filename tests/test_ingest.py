@@ -18,6 +18,7 @@ CASES = [
     ("epoch_to_timestamp", jobs.epoch_to_timestamp, jobs.EPOCH_TO_TIMESTAMP_SQL),
     ("scan_archive_comments", jobs.scan_archive_comments, jobs.SCAN_ARCHIVE_COMMENTS_SQL),
     ("archive_coverage", jobs.archive_coverage, jobs.ARCHIVE_COVERAGE_SQL),
+    ("scan_live_snapshots", jobs.scan_live_snapshots, jobs.SCAN_LIVE_SNAPSHOTS_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     ("thread_size", jobs.thread_size, jobs.THREAD_SIZE_SQL),
     ("author_thread_count", jobs.author_thread_count, jobs.AUTHOR_THREAD_COUNT_SQL),
     ("author_top_level_count", jobs.author_top_level_count, jobs.AUTHOR_TOP_LEVEL_COUNT_SQL),
+    ("author_total_count", jobs.author_total_count, jobs.AUTHOR_TOTAL_COUNT_SQL),
 ]
 
 

@@ -132,6 +132,15 @@ def weak_labels(dataset: DataFrame, low: int = -10, high: int = 30) -> DataFrame
     return dataset.withColumn("misinformation", label).where(F.col("misinformation").isNotNull())
 
 
+def combine_datasets(*frames: DataFrame) -> DataFrame:
+    """Stack datasets with the same columns (label classes, or several posts' datasets),
+    matching columns by name."""
+    combined = frames[0]
+    for frame in frames[1:]:
+        combined = combined.unionByName(frame)
+    return combined
+
+
 def post_label_summary(comments: DataFrame, dataset: DataFrame, low: int = -10,
                        high: int = 30) -> DataFrame:
     """Per post: comments, top-level comments, dataset rows, rows per label class and

@@ -200,6 +200,11 @@ def reconcile_comments(archive: DataFrame, live: DataFrame) -> DataFrame:
         "gilded", "score")
 
 
+def live_snapshot(live: DataFrame, comment_ids: DataFrame) -> DataFrame:
+    """Live rows of the listed comments, columns as stored (a semi join on the id)."""
+    return live.join(comment_ids.select("id"), "id", "left_semi")
+
+
 def archive_coverage(comment_ids: DataFrame, archive: DataFrame) -> DataFrame:
     """Per listed post: distinct listed ids and how many of them have no archive record
     (of any post). A left join on the id against the archive's distinct ids."""

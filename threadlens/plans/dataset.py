@@ -130,11 +130,38 @@ def join_comment_user(spark: SparkSession, base: str) -> DataFrame:
     return ops.join_comment_user(ops.drop_missing_users(comments, users), users)
 
 
+def attach_user_features(spark: SparkSession, base: str) -> DataFrame:
+    """Every user row with its author's 20 community features (a checked many-to-one join)."""
+    tables = ForumTables(spark, base)
+    comments = materialize(comment_table(tables))
+    users = materialize(user_table(tables, comments))
+    feats = community_features(users.select("author"), tables.activity, tables.categories)
+    return ops.MergeReport().check("users_features", users, ops.merge_left(users, feats, "author"))
+
+
+def attach_comment_features(spark: SparkSession, base: str) -> DataFrame:
+    """Every top-level comment with its 16 comment-side features (a checked join)."""
+    tables = ForumTables(spark, base)
+    comments = materialize(comment_table(tables))
+    top = top_level_comments(comments)
+    feats = comment_side(tables, comments)
+    joined = ops.MergeReport().check("comments_features", top, ops.merge_left(top, feats, "comment_id"))
+    return joined.select(*COMMENT_COLUMNS, *[c for c in joined.columns if c not in COMMENT_COLUMNS])
+
+
 def weak_labels(spark: SparkSession, base: str) -> DataFrame:
     return ops.weak_labels(dataset_table(spark, base)).select(
         "comment_id", "post_id", "score", "misinformation")
 
 
+def combine_datasets(spark: SparkSession, base: str) -> DataFrame:
+    """The training table stacked from its two classes: heavily downvoted comments
+    (label 1) and well upvoted ones (label 0), all 59 columns plus the label."""
+    labelled = ops.weak_labels(dataset_table(spark, base))
+    return ops.combine_datasets(labelled.where(F.col("misinformation") == 1),
+                                labelled.where(F.col("misinformation") == 0))
+
+
 def post_label_summary(spark: SparkSession, base: str) -> DataFrame:
     tables = ForumTables(spark, base)
     dataset = dataset_table(spark, base)
@@ -209,12 +236,26 @@ SELECT 'comments_users', (SELECT count(*) FROM top WHERE author IN (SELECT autho
        (SELECT count(*) FROM top t JOIN users u ON u.author = t.author), []::VARCHAR[]
 """
 
+ATTACH_USER_FEATURES_SQL = f"""WITH {DATASET_CTES}
+SELECT u.*, f.* EXCLUDE (author) FROM users u LEFT JOIN features f ON f.author = u.author
+"""
+
+ATTACH_COMMENT_FEATURES_SQL = f"""WITH {DATASET_CTES}
+SELECT t.*, s.* EXCLUDE (comment_id) FROM top t LEFT JOIN comment_side s ON s.comment_id = t.comment_id
+"""
+
 WEAK_LABELS_SQL = f"""WITH {DATASET_CTES}
 SELECT comment_id, post_id, score,
        CAST(CASE WHEN score < -10 THEN 1 ELSE 0 END AS INTEGER) AS misinformation
 FROM dataset WHERE score < -10 OR score > 30
 """
 
+COMBINE_DATASETS_SQL = f"""WITH {DATASET_CTES}
+SELECT *, 1::INTEGER AS misinformation FROM dataset WHERE score < -10
+UNION ALL
+SELECT *, 0::INTEGER AS misinformation FROM dataset WHERE score > 30
+"""
+
 POST_LABEL_SUMMARY_SQL = f"""WITH {DATASET_CTES},
 per_data AS (
   SELECT post_id, count(*) AS in_dataset, count(*) FILTER (WHERE score < -10) AS label_1,

@@ -31,6 +31,13 @@ def build_users(spark: SparkSession, base: str) -> DataFrame:
     return written
 
 
+def user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Profile fields of every comment author that has a profile; other authors (failed
+    lookups) give no row."""
+    tables = ForumTables(spark, base)
+    return ops.user_authors(comment_table(tables), tables.profiles)
+
+
 def post_history(spark: SparkSession, base: str) -> DataFrame:
     return ops.post_history(ForumTables(spark, base).activity)
 
@@ -188,6 +195,8 @@ FROM hist GROUP BY author, lower(subreddit)
 
 LOAD_CATEGORIES_SQL = f"WITH {HISTORY_CTES} SELECT category, community, listed FROM cats"
 
+USER_PROFILES_SQL = f"WITH {USER_CTES} SELECT * FROM uauthors"
+
 LOAD_ALLOWLIST_SQL = "SELECT DISTINCT trim(stem) AS stem FROM allowlist WHERE trim(stem) <> ''"
 
 CATEGORY_TOTALS_SQL = f"""WITH {USER_CTES}

@@ -93,6 +93,12 @@ def scan_archive_comments(spark: SparkSession, base: str) -> DataFrame:
     return ops.scan_archive_comments(tables.archive_comments, tables.posts)
 
 
+def scan_live_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """The live snapshot of every listed comment, read with its declared schema."""
+    tables = ForumTables(spark, base)
+    return ops.live_snapshot(tables.live_comments, tables.comment_ids)
+
+
 def archive_coverage(spark: SparkSession, base: str) -> DataFrame:
     tables = ForumTables(spark, base)
     return ops.archive_coverage(tables.comment_ids, tables.archive_comments)
@@ -203,6 +209,10 @@ SELECT a.*, {_strip('a.link_id')} AS post_id FROM archive_comments a
 WHERE {_strip('a.link_id')} IN (SELECT post_id FROM posts)
 """
 
+SCAN_LIVE_SNAPSHOTS_SQL = """
+SELECT * FROM live_comments WHERE id IN (SELECT id FROM comment_ids)
+"""
+
 ARCHIVE_COVERAGE_SQL = """
 WITH listed AS (SELECT DISTINCT post_id, id FROM comment_ids)
 SELECT post_id, count(*) AS listed,

@@ -54,6 +54,11 @@ def author_thread_count(spark: SparkSession, base: str) -> DataFrame:
     return _network_column(spark, base, "network_user_thread_comment_count")
 
 
+def author_total_count(spark: SparkSession, base: str) -> DataFrame:
+    comments = comment_table(ForumTables(spark, base))
+    return ops.author_post_counts(comments).select("post_id", "author", "network_user_total_comment_count")
+
+
 def author_top_level_count(spark: SparkSession, base: str) -> DataFrame:
     comments = comment_table(ForumTables(spark, base))
     return ops.author_post_counts(comments)
@@ -138,3 +143,5 @@ THREAD_SIZE_SQL = f"WITH {TREE_CTES} SELECT comment_id, network_comment_thread_s
 AUTHOR_THREAD_COUNT_SQL = (f"WITH {TREE_CTES} "
                            "SELECT comment_id, network_user_thread_comment_count FROM network")
 AUTHOR_TOP_LEVEL_COUNT_SQL = f"WITH {TREE_CTES} SELECT * FROM author_counts"
+AUTHOR_TOTAL_COUNT_SQL = (f"WITH {TREE_CTES} "
+                          "SELECT post_id, author, network_user_total_comment_count FROM author_counts")
