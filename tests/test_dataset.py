@@ -48,3 +48,18 @@ def test_merge_check_fails_on_duplicated_columns(spark):
     lenient = ops.MergeReport()
     lenient.check("stage", left, left.join(right, "author", "left"), strict=False)
     assert lenient.stages == [("stage", 1, 1, ["x"])]
+
+
+def test_join_check_counts_from_keys_match_the_join(spark):
+    # Made-up rows for the test: a repeated key on the right, NULL keys on both sides.
+    left = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 4)], "author string, x int")
+    right = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "author string, y int")
+    for how in ("left", "inner"):
+        report = ops.MergeReport()
+        joined = report.check_join("stage", left, right, "author", how, strict=False)
+        _, before, after, dupes = report.stages[0]
+        assert (before, after, dupes) == (4, joined.count(), [])
+    with pytest.raises(ops.MergeError):
+        ops.MergeReport().check_join("stage", left, right, "author", "left")
+    unique = right.dropDuplicates(["author"])
+    ops.MergeReport().check_join("stage", left, unique, "author", "left")

@@ -94,6 +94,34 @@ class MergeReport:
             raise MergeError(f"{stage}: {before} rows before, {after} after, duplicated {sorted(dupes)}")
         return joined
 
+    def check_join(self, stage: str, left: DataFrame, right: DataFrame, on: list[str] | str,
+                   how: str = "left", strict: bool = True) -> DataFrame:
+        """Join ``left`` to ``right`` and check it without running the wide join.
+
+        The row count of an equi-join is fixed by the rows per key on each side: a left
+        row whose key has m >= 1 matches gives m rows; with no match (NULL keys never
+        match) it gives 1 row in a left join and 0 in an inner join. So the counts come
+        from two aggregates over the key columns alone, joined and summed in one job,
+        and duplicated column names come from the joined schema."""
+        if how not in ("left", "inner"):
+            raise ValueError(f"unsupported join {how!r}")
+        on = [on] if isinstance(on, str) else on
+        joined = left.join(right, on, how)
+        lc = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_l"))
+        rc = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_r"))
+        unmatched = F.lit(1 if how == "left" else 0)
+        totals = lc.join(rc, on, "left").agg(
+            F.coalesce(F.sum("_l"), F.lit(0)).alias("before"),
+            F.coalesce(F.sum(F.col("_l") * F.coalesce(F.col("_r"), unmatched)), F.lit(0)).alias("after")).first()
+        before, after = int(totals["before"]), int(totals["after"])
+        seen, dupes = set(), set()
+        for name in joined.columns:
+            (dupes if name in seen else seen).add(name)
+        self.stages.append((stage, before, after, sorted(dupes)))
+        if strict and (before != after or dupes):
+            raise MergeError(f"{stage}: {before} rows before, {after} after, duplicated {sorted(dupes)}")
+        return joined
+
     def to_frame(self, spark) -> DataFrame:
         return spark.createDataFrame(
             self.stages, "stage string, rows_before bigint, rows_after bigint, duplicate_columns array<string>")
@@ -108,17 +136,15 @@ def merge_left(left: DataFrame, right: DataFrame, on: list[str] | str, how: str
 def build_dataset(comments: DataFrame, users: DataFrame, user_feats: DataFrame,
                   comment_feats: DataFrame, ages: DataFrame, report: MergeReport | None = None,
                   strict: bool = True) -> DataFrame:
-    """The 59-column dataset. With a ``report``, each of the three joins is checked for a
-    changed row count or a duplicated column name (failing in strict mode)."""
+    """The 59-column dataset. Each of the three joins is checked for a changed row count
+    or a duplicated column name (failing in strict mode); the checks aggregate the join
+    keys only, so the wide joins run once, when the dataset is produced."""
+    report = report if report is not None else MergeReport()
     top = comments.where(top_level_mask())
-    users_full = merge_left(users, user_feats, "author")
-    comments_full = merge_left(top, comment_feats, "comment_id")
+    users_full = report.check_join("users_features", users, user_feats, "author", "left", strict)
+    comments_full = report.check_join("comments_features", top, comment_feats, "comment_id", "left", strict)
     kept = drop_missing_users(comments, users)
-    with_user = merge_left(kept, users, "author", "inner")
-    if report is not None:
-        report.check("users_features", users, users_full, strict)
-        report.check("comments_features", top, comments_full, strict)
-        report.check("comments_users", kept, with_user, strict)
+    report.check_join("comments_users", kept, users, "author", "inner", strict)
     kept_full = comments_full.join(users_full.select("author"), "author", "left_semi")
     dataset = kept_full.join(users_full, "author").join(ages, ["post_id", "author"], "left")
     return dataset.select(*DATASET_COLUMNS)

@@ -136,7 +136,7 @@ def attach_user_features(spark: SparkSession, base: str) -> DataFrame:
     comments = materialize(comment_table(tables))
     users = materialize(user_table(tables, comments))
     feats = community_features(users.select("author"), tables.activity, tables.categories)
-    return ops.MergeReport().check("users_features", users, ops.merge_left(users, feats, "author"))
+    return ops.MergeReport().check_join("users_features", users, feats, "author")
 
 
 def attach_comment_features(spark: SparkSession, base: str) -> DataFrame:
@@ -145,7 +145,7 @@ def attach_comment_features(spark: SparkSession, base: str) -> DataFrame:
     comments = materialize(comment_table(tables))
     top = top_level_comments(comments)
     feats = comment_side(tables, comments)
-    joined = ops.MergeReport().check("comments_features", top, ops.merge_left(top, feats, "comment_id"))
+    joined = ops.MergeReport().check_join("comments_features", top, feats, "comment_id")
     return joined.select(*COMMENT_COLUMNS, *[c for c in joined.columns if c not in COMMENT_COLUMNS])
 
 
