@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def within_rows(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counting at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is within ``max_rows`` (checked by
-    counting at most ``max_rows + 1`` rows), else unchanged so Spark plans a shuffle
-    join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """``df`` with a broadcast hint when its row count is within ``max_rows``, else
+    unchanged so Spark plans a shuffle join."""
+    return F.broadcast(df) if within_rows(df, max_rows) else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

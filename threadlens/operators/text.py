@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions import text as T
-from threadlens.operators.common import bounded_broadcast
+from threadlens.operators.common import materialize, within_rows
 from threadlens.operators.history import load_allowlist
 
 # Known-spelling stems are matched as substrings of every unknown word, so they are kept
@@ -106,13 +106,17 @@ def word_features(comments: DataFrame, word_list: DataFrame, lexicon: DataFrame,
     passed through unchanged."""
     carry = carry or []
     stems = stem_list(allowlist)
-    info = bounded_broadcast(word_table(word_list, lexicon, profane_terms))
-    modifiers = info.where(F.col("negator") | F.col("intensifier")).select(
+    # The word table is built once (it feeds three joins) and broadcast after its row
+    # count is checked; the modifier tables are subsets of it.
+    words = materialize(word_table(word_list, lexicon, profane_terms))
+    hint = F.broadcast if within_rows(words) else (lambda df: df)
+    info = hint(words)
+    modifiers = words.where(F.col("negator") | F.col("intensifier")).select(
         "word", "negator", "intensifier", "intensity")
-    m1 = bounded_broadcast(modifiers.select(
+    m1 = hint(modifiers.select(
         F.col("word").alias("prev1"), F.col("negator").alias("p1_neg"),
         F.col("intensifier").alias("p1_int"), F.col("intensity").alias("p1_intensity")))
-    m2 = bounded_broadcast(modifiers.select(F.col("word").alias("prev2"), F.col("negator").alias("p2_neg")))
+    m2 = hint(modifiers.select(F.col("word").alias("prev2"), F.col("negator").alias("p2_neg")))
     tokens = (_tokens_in_context(comments, carry)
               .join(info, "word", "left")
               .join(m1, "prev1", "left")
