@@ -22,7 +22,8 @@ def build_session(app_name: str = "threadlens", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs rely on: UTC time, AQE with skew-join
-    splitting and partition coalescing, Arrow transfer, and no web UI."""
+    splitting and partition coalescing, Arrow transfer, RocksDB stream state, and no web
+    UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -34,6 +35,10 @@ def build_session(app_name: str = "threadlens", master: str | None = None,
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+        # Streams keep one state entry per comment id or history item; RocksDB holds such
+        # state off the JVM heap, with snapshots in the checkpoint.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
