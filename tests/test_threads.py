@@ -106,3 +106,68 @@ def test_result_independent_of_partitioning(spark):
     a = ops.resolve_roots(ops.tree_nodes(comments)).orderBy("comment_id").collect()
     b = ops.resolve_roots(ops.tree_nodes(comments.repartition(7, F.rand(3)))).orderBy("comment_id").collect()
     assert a == b
+
+
+def _random_forest(seed: int, n: int = 160):
+    """Made-up reply rows for the test: random parents, missing parents, cycles, ids that
+    repeat across posts, and one long chain."""
+    import random
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n):
+        post = rnd.choice(["p1", "p2"])
+        cid = f"c{i}"
+        roll = rnd.random()
+        if roll < 0.25 or i == 0:
+            parent = f"t3_{post}"
+        elif roll < 0.30:
+            parent = f"t1_gone{i}"
+        elif roll < 0.33:
+            parent = f"t3_other"
+        else:
+            parent = f"t1_c{rnd.randrange(n)}"
+        rows.append((cid, post, rnd.choice(["ann", "bob", None]), parent))
+    rows.append(("x1", "p3", "cy", "t1_x2"))
+    rows.append(("x2", "p3", "cy", "t1_x1"))
+    rows.append(("d0", "p4", "dee", "t3_p4"))
+    rows += [(f"d{k}", "p4", "dee", f"t1_d{k - 1}") for k in range(1, 300)]
+    return rows
+
+
+def _walk(rows):
+    """Roots, depths and ancestor pairs by following parents one step at a time."""
+    by_key = {(cid, post): (parent, post) for cid, post, _, parent in rows}
+    roots, pairs = {}, {}
+    for cid, post, _, parent in rows:
+        seen, node, dist, root = {cid}, (cid, post), 0, None
+        while True:
+            p, post_ = by_key[node]
+            if p == f"t3_{post_}":
+                root = node[0]
+                break
+            key = (p[3:] if p.startswith("t1_") else p, post_)
+            if key not in by_key or key[0] in seen:
+                break
+            seen.add(key[0])
+            dist += 1
+            pairs.setdefault((key[0], cid), dist)
+            node = key
+        roots[cid] = (root, dist if root is not None else None)
+    return roots, pairs
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_forests_match_a_plain_walk(spark, seed):
+    rows = _random_forest(seed)
+    roots, pairs = _walk(rows)
+    for parts in (1, 5):
+        comments = _comments(spark, rows).repartition(parts)
+        nodes = ops.tree_nodes(comments)
+        got = {r.comment_id: (r.root_id, r.depth) for r in ops.resolve_roots(nodes).collect()}
+        assert got == roots
+        got_pairs = {(r.ancestor_id, r.descendant_id): r.distance
+                     for r in ops.ancestor_pairs(nodes).collect()}
+        assert got_pairs == pairs
+    orphans = sum(1 for root, _ in roots.values() if root is None)
+    assert orphans + sum(1 for root, _ in roots.values() if root is not None) == len(rows)
+    assert max(d for _, d in roots.values() if d is not None) == 299
