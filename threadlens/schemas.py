@@ -6,7 +6,7 @@ source file fails loudly instead of silently retyping a column.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType,
                                MapType, StringType, StructField, StructType,
                                TimestampNTZType)
 
