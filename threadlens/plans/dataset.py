@@ -83,6 +83,7 @@ def dataset_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_dataset(spark: SparkSession, base: str) -> DataFrame:
+    """The 59-column feature dataset, written partitioned by post and read back."""
     return dataset_table(spark, base)
 
 
@@ -94,16 +95,19 @@ def check_merge(spark: SparkSession, base: str) -> DataFrame:
 
 
 def comment_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Seconds from each post's creation to each of its comments."""
     tables = ForumTables(spark, base)
     return ops.comment_delay(comment_table(tables), tables.posts)
 
 
 def account_age(spark: SparkSession, base: str) -> DataFrame:
+    """Per post and author: account age in seconds when the post was created."""
     tables = ForumTables(spark, base)
     return ops.account_age(comment_table(tables), tables.posts, tables.profiles)
 
 
 def comment_features(spark: SparkSession, base: str) -> DataFrame:
+    """The 16 comment-side feature columns of every top-level comment."""
     tables = ForumTables(spark, base)
     comments = materialize(comment_table(tables))
     return comment_side(tables, comments)
@@ -116,16 +120,19 @@ def _comments_and_users(spark: SparkSession, base: str) -> tuple[DataFrame, Data
 
 
 def missing_users(spark: SparkSession, base: str) -> DataFrame:
+    """Authors of top-level comments without a user row."""
     comments, users = _comments_and_users(spark, base)
     return ops.missing_users(comments, users)
 
 
 def drop_missing_users(spark: SparkSession, base: str) -> DataFrame:
+    """Top-level comments whose author has a user row."""
     comments, users = _comments_and_users(spark, base)
     return ops.drop_missing_users(comments, users)
 
 
 def join_comment_user(spark: SparkSession, base: str) -> DataFrame:
+    """Kept top-level comments with their author's user row."""
     comments, users = _comments_and_users(spark, base)
     return ops.join_comment_user(ops.drop_missing_users(comments, users), users)
 
@@ -150,6 +157,7 @@ def attach_comment_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weak_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Dataset comments labelled by vote score."""
     return ops.weak_labels(dataset_table(spark, base)).select(
         "comment_id", "post_id", "score", "misinformation")
 
@@ -163,6 +171,7 @@ def combine_datasets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def post_label_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per post: comments, top-level comments, dataset rows by class and hidden scores."""
     tables = ForumTables(spark, base)
     dataset = dataset_table(spark, base)
     comments = comment_table(tables)

@@ -39,22 +39,27 @@ def user_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def post_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per author and community as written: posts and their summed score."""
     return ops.post_history(ForumTables(spark, base).activity)
 
 
 def comment_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per author and community as written: comments and the karma they earned."""
     return ops.comment_history(ForumTables(spark, base).activity)
 
 
 def fold_map_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Per author and community, spellings differing in letter case summed."""
     return ops.fold_map_keys(ForumTables(spark, base).activity)
 
 
 def load_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised (category, community) pairs with how often each is listed."""
     return ops.load_categories(ForumTables(spark, base).categories)
 
 
 def load_allowlist(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct known-spelling stems, blanks removed."""
     return ops.load_allowlist(ForumTables(spark, base).allowlist)
 
 
@@ -63,28 +68,34 @@ def _user_authors(tables: ForumTables) -> DataFrame:
 
 
 def category_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per author and political category: post and comment counts and karma."""
     tables = ForumTables(spark, base)
     return ops.category_totals(_user_authors(tables), tables.activity, tables.categories)
 
 
 def user_features(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 community feature columns of every user."""
     tables = ForumTables(spark, base)
     return ops.user_features(_user_authors(tables), tables.activity, tables.categories)
 
 
 def partisan_features(spark: SparkSession, base: str) -> DataFrame:
+    """The 12 partisan community columns of every user."""
     return user_features(spark, base).select("author", *COMMUNITY_COLUMNS[:12])
 
 
 def subreddit_features(spark: SparkSession, base: str) -> DataFrame:
+    """The 8 columns for the communities politics and news of every user."""
     return user_features(spark, base).select("author", *COMMUNITY_COLUMNS[12:])
 
 
 def unique_post_subreddits(spark: SparkSession, base: str) -> DataFrame:
+    """Every community key of the users' post maps, with its user count."""
     return ops.unique_map_keys(user_table(ForumTables(spark, base)), "subreddit_post_count")
 
 
 def unique_comment_subreddits(spark: SparkSession, base: str) -> DataFrame:
+    """Every community key of the users' comment maps, with its user count."""
     return ops.unique_map_keys(user_table(ForumTables(spark, base)), "subreddit_comment_count")
 
 

@@ -35,48 +35,59 @@ def build_comments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_unrecoverable(spark: SparkSession, base: str) -> DataFrame:
+    """Archived copies whose text survived (not NULL, not marked removed)."""
     return ops.drop_unrecoverable(ForumTables(spark, base).archive_comments)
 
 
 def moderation_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Per live comment: removed by moderators and deleted by its author."""
     return ops.moderation_flags(ForumTables(spark, base).live_comments)
 
 
 def normalize_live_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Typed live fields: edited flag, golds, masked score and creation time."""
     return ops.normalize_live_fields(ForumTables(spark, base).live_comments)
 
 
 def dedupe_archive(spark: SparkSession, base: str) -> DataFrame:
+    """One archived copy per comment id, the latest capture, with the copy count."""
     return ops.dedupe_archive(ForumTables(spark, base).archive_comments)
 
 
 def reconcile_comments(spark: SparkSession, base: str) -> DataFrame:
+    """Latest recoverable archived copy of each comment joined to its live copy."""
     tables = ForumTables(spark, base)
     return ops.reconcile_comments(tables.archive_comments, tables.live_comments)
 
 
 def is_submitter(spark: SparkSession, base: str) -> DataFrame:
+    """Per comment: whether its author also wrote the post."""
     return comment_table(ForumTables(spark, base)).select("comment_id", "post_id", "is_submitter")
 
 
 def hidden_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Comments whose score is hidden."""
     return ops.hidden_scores(comment_table(ForumTables(spark, base)))
 
 
 def valid_authors(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct non-empty comment authors worth a profile lookup."""
     return ops.valid_authors(comment_table(ForumTables(spark, base)))
 
 
 def top_level_comments(spark: SparkSession, base: str) -> DataFrame:
+    """Comments replying directly to their own post."""
     return (ops.top_level_comments(comment_table(ForumTables(spark, base)))
             .select("comment_id", "post_id", "author", "score"))
 
 
 def strip_id_prefix(spark: SparkSession, base: str) -> DataFrame:
+    """Per live comment: the bare parent id and whether the parent is a post."""
     return ops.strip_prefix_report(ForumTables(spark, base).live_comments)
 
 
 def epoch_to_timestamp(spark: SparkSession, base: str) -> DataFrame:
+    """Creation times of posts and accounts as UTC timestamps."""
     from pyspark.sql import functions as F
 
     from threadlens.functions import epoch_to_timestamp as to_ts
@@ -89,6 +100,7 @@ def epoch_to_timestamp(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scan_archive_comments(spark: SparkSession, base: str) -> DataFrame:
+    """Archived comments of the posts in the posts table."""
     tables = ForumTables(spark, base)
     return ops.scan_archive_comments(tables.archive_comments, tables.posts)
 
@@ -100,6 +112,7 @@ def scan_live_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def archive_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per post: listed comment ids and how many have no archived copy."""
     tables = ForumTables(spark, base)
     return ops.archive_coverage(tables.comment_ids, tables.archive_comments)
 

@@ -60,22 +60,27 @@ def _train(spark: SparkSession, base: str, name: str, rows: DataFrame | None = N
 # ------------------------------------------------------------------------------ jobs
 
 def feature_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled comments with the 42 model features as doubles."""
     return labelled(spark, base).drop("split")
 
 
 def train_test_split(spark: SparkSession, base: str) -> DataFrame:
+    """The hash-based train or test split of every labelled comment."""
     return labelled(spark, base).select("comment_id", LABEL, "split")
 
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled rows per split and class."""
     return ev.class_balance(labelled(spark, base))
 
 
 def standardize(spark: SparkSession, base: str) -> DataFrame:
+    """Raw and standardised value of every feature of every labelled comment."""
     return long_form(scaled(spark, base))
 
 
 def rank_comments(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled comments ranked by score, lowest first."""
     dataset = dataset_table(spark, base)
     scores = dataset.select("comment_id", "score")
     rows = labelled(spark, base, dataset).select("comment_id", LABEL).join(scores, "comment_id")
@@ -83,14 +88,17 @@ def rank_comments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def train_random_forest(spark: SparkSession, base: str) -> DataFrame:
+    """Train, save and apply the random forest."""
     return _train(spark, base, clf.RANDOM_FOREST)
 
 
 def train_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
+    """Train, save and apply the boosted trees."""
     return _train(spark, base, clf.BOOSTED_TREES)
 
 
 def train_kernel_svm(spark: SparkSession, base: str) -> DataFrame:
+    """Train, save and apply the kernel SVM."""
     return _train(spark, base, clf.KERNEL_SVM)
 
 
@@ -122,6 +130,7 @@ def credibility_models(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, base: str) -> DataFrame:
+    """Mean and spread of 10-fold accuracy of each classifier."""
     rows = labelled(spark, base)
     return tuning.cross_validate(spark, clf.train_rows(rows))
 
@@ -138,11 +147,13 @@ COMPACT_GRID = {
 
 
 def grid_search(spark: SparkSession, base: str, grid: dict | None = None) -> DataFrame:
+    """Candidates of each classifier ranked by 10-fold accuracy."""
     rows = labelled(spark, base)
     return tuning.grid_search(spark, clf.train_rows(rows), COMPACT_GRID if grid is None else grid)
 
 
 def feature_importances(spark: SparkSession, base: str) -> DataFrame:
+    """Importance of each feature in the boosted trees, highest first."""
     rows = labelled(spark, base)
     model = clf.fit(clf.train_rows(rows), clf.BOOSTED_TREES)
     model.write().overwrite().save(model_path(spark, base, clf.BOOSTED_TREES))
@@ -153,6 +164,7 @@ def feature_importances(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pca_projection(spark: SparkSession, base: str) -> DataFrame:
+    """First two principal coordinates of every labelled comment."""
     return proj.pca_projection(scaled(spark, base), z_columns())
 
 
@@ -166,10 +178,12 @@ def explained_variance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lda_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Fisher discriminant coordinate of every labelled comment."""
     return proj.lda_projection(scaled(spark, base), z_columns())
 
 
 def kernel_pca_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Three approximate RBF kernel principal coordinates of every labelled comment."""
     assembled = VectorAssembler(inputCols=z_columns(), outputCol="features").transform(scaled(spark, base))
     return proj.kernel_pca_projection(assembled)
 
@@ -226,6 +240,7 @@ FROM matrix m JOIN dataset d ON d.comment_id = m.comment_id
 
 
 def cap_baselines(spark: SparkSession, base: str) -> DataFrame:
+    """Random and perfect lines of the cumulative accuracy profile."""
     rows = labelled(spark, base).select("split", F.col(LABEL).alias("label"))
     return ev.cap_baselines(rows)
 

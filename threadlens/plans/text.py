@@ -24,6 +24,7 @@ def _word_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def text_features(spark: SparkSession, base: str) -> DataFrame:
+    """The nine text columns of every top-level comment."""
     tables = ForumTables(spark, base)
     return text_table(tables, top_level_comments(comment_table(tables)))
 
@@ -33,40 +34,49 @@ def _basic(spark: SparkSession, base: str, column: str) -> DataFrame:
 
 
 def char_count(spark: SparkSession, base: str) -> DataFrame:
+    """Length of each comment in characters."""
     return _basic(spark, base, "comment_char_count")
 
 
 def has_citation(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each comment quotes, marked by '>'."""
     return _basic(spark, base, "comment_has_citation")
 
 
 def has_user_ref(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each comment mentions a user (' u/')."""
     return _basic(spark, base, "comment_has_user_ref")
 
 
 def url_count(spark: SparkSession, base: str) -> DataFrame:
+    """Number of link tokens in each comment."""
     return _basic(spark, base, "comment_url_refer_count")
 
 
 def remove_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Each comment lower-cased with its link tokens removed."""
     return ops.clean_text(comment_table(ForumTables(spark, base)))
 
 
 def word_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """The words of each comment with their positions."""
     return ops.word_tokens(comment_table(ForumTables(spark, base)))
 
 
 def spelling_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Per comment: misspelled words, counted with repeats and listed in order."""
     return _word_features(spark, base).select("comment_id", "comment_spelling_error_count",
                                               "meta_comment_spelling_errors")
 
 
 def sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Per comment: lexicon polarity and subjectivity."""
     return _word_features(spark, base).select("comment_id", "comment_text_polarity",
                                               "comment_text_subjectivity")
 
 
 def profanity(spark: SparkSession, base: str) -> DataFrame:
+    """Per comment: 1 when it contains an offensive word, else 0."""
     return _word_features(spark, base).select("comment_id", "comment_text_profanity")
 
 

@@ -15,21 +15,25 @@ def _nodes(spark: SparkSession, base: str):
 
 
 def comment_roots(spark: SparkSession, base: str) -> DataFrame:
+    """Root comment and depth of every comment (NULL for orphans)."""
     _, nodes = _nodes(spark, base)
     return ops.comment_roots(ops.resolve_roots(nodes))
 
 
 def replies_to(spark: SparkSession, base: str) -> DataFrame:
+    """Direct (parent, reply) pairs within each post."""
     _, nodes = _nodes(spark, base)
     return ops.replies_to(nodes)
 
 
 def thread_descendants(spark: SparkSession, base: str) -> DataFrame:
+    """Every (ancestor, descendant, distance) pair of the reply trees."""
     _, nodes = _nodes(spark, base)
     return ops.ancestor_pairs(nodes)
 
 
 def network_features(spark: SparkSession, base: str) -> DataFrame:
+    """The six reply-network columns of every top-level comment."""
     comments, nodes = _nodes(spark, base)
     return ops.network_features(comments, ops.resolve_roots(nodes))
 
@@ -39,27 +43,33 @@ def _network_column(spark: SparkSession, base: str, column: str) -> DataFrame:
 
 
 def thread_reply_count(spark: SparkSession, base: str) -> DataFrame:
+    """Direct replies of each top-level comment."""
     return _network_column(spark, base, "network_comment_thread_top_level_count")
 
 
 def thread_max_depth(spark: SparkSession, base: str) -> DataFrame:
+    """Deepest reply level under each top-level comment."""
     return _network_column(spark, base, "network_comment_thread_max_depth")
 
 
 def thread_size(spark: SparkSession, base: str) -> DataFrame:
+    """Comments in the thread under each top-level comment."""
     return _network_column(spark, base, "network_comment_thread_size")
 
 
 def author_thread_count(spark: SparkSession, base: str) -> DataFrame:
+    """Replies in each top-level comment's thread written by its own author."""
     return _network_column(spark, base, "network_user_thread_comment_count")
 
 
 def author_total_count(spark: SparkSession, base: str) -> DataFrame:
+    """Per post and author: all comments, orphans included."""
     comments = comment_table(ForumTables(spark, base))
     return ops.author_post_counts(comments).select("post_id", "author", "network_user_total_comment_count")
 
 
 def author_top_level_count(spark: SparkSession, base: str) -> DataFrame:
+    """Per post and author: top-level and total comments."""
     comments = comment_table(ForumTables(spark, base))
     return ops.author_post_counts(comments)
 
