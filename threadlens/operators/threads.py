@@ -9,9 +9,11 @@ is an orphan.
 Roots are resolved for all comments at once by pointer doubling: every comment keeps a
 pointer up the tree and the distance to it, and each round replaces the pointer by the
 pointer's pointer, so a thread of depth d is resolved in about log2(d) rounds no matter
-how many threads or posts there are. Each round is one distributed join on the pointer,
-checkpointed to the shared folder so lineage stays short and a lost executor only
-recomputes one round. No post or thread is ever gathered into one task.
+how many threads or posts there are. Each round is one distributed join on the pointer.
+Only the rows still open are carried to the next round and checkpointed to the shared
+folder (finished rows stay in the checkpoint where they were first written, so each row
+is written about once in total); lineage stays short and a lost executor only recomputes
+one round. No post or thread is ever gathered into one task.
 
 Ancestor pairs use the same doubling on lists: each comment carries the first 2^k
 ancestors of its chain and appends the list of the last one, so the total work is
@@ -21,6 +23,7 @@ proportional to the number of pairs produced.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +63,10 @@ def _max_rounds(nodes: DataFrame) -> int:
     return int(math.ceil(math.log2(n))) + 2
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise an iteration's state to the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
@@ -84,24 +91,27 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
          .when(F.col("parent_comment_id").isNotNull(), F.lit(OPEN))
          .otherwise(F.lit(ORPHAN)).alias("status"))
     state = _cut(state)
+    finished, active = [state.where(F.col("status") != OPEN)], state.where(F.col("status") == OPEN)
     for _ in range(rounds):
-        if state.where(F.col("status") == OPEN).limit(1).count() == 0:
+        if active.limit(1).count() == 0:
             break
-        target = state.select(F.col("node").alias("t_node"), F.col("ptr").alias("t_ptr"),
-                              F.col("dist").alias("t_dist"), F.col("root").alias("t_root"),
-                              F.col("root_author").alias("t_root_author"),
-                              F.col("status").alias("t_status"))
-        opened = state.where(F.col("status") == OPEN).join(
-            target, F.col("ptr") == F.col("t_node"), "left")
+        current = _union([*finished, active])
+        target = current.select(F.col("node").alias("t_node"), F.col("ptr").alias("t_ptr"),
+                                F.col("dist").alias("t_dist"), F.col("root").alias("t_root"),
+                                F.col("root_author").alias("t_root_author"),
+                                F.col("status").alias("t_status"))
+        opened = active.join(target, F.col("ptr") == F.col("t_node"), "left")
         t_status = F.coalesce(F.col("t_status"), F.lit(ORPHAN))
-        stepped = opened.select(
+        stepped = _cut(opened.select(
             "node", "post_id", "author",
             F.when(t_status == OPEN, F.col("t_ptr")).alias("ptr"),
             (F.col("dist") + F.col("t_dist")).alias("dist"),
             F.when(t_status == DONE, F.col("t_root")).alias("root"),
             F.when(t_status == DONE, F.col("t_root_author")).alias("root_author"),
-            t_status.alias("status"))
-        state = _cut(state.where(F.col("status") != OPEN).unionByName(stepped))
+            t_status.alias("status")))
+        finished.append(stepped.where(F.col("status") != OPEN))
+        active = stepped.where(F.col("status") == OPEN)
+    state = _union([*finished, active])
     # Comments still open after enough rounds to cover any chain lead into a cycle.
     done = F.col("status") == DONE
     return state.select(
@@ -129,21 +139,24 @@ def ancestor_pairs(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame
         F.col("parent_comment_id").alias("ptr"),
         F.when(has_parent, F.lit(OPEN)).otherwise(F.lit(DONE)).alias("status"))
     state = _cut(state)
+    finished, active = [state.where(F.col("status") != OPEN)], state.where(F.col("status") == OPEN)
     for _ in range(rounds):
-        if state.where(F.col("status") == OPEN).limit(1).count() == 0:
+        if active.limit(1).count() == 0:
             break
-        target = state.select(F.col("node").alias("t_node"), F.col("anc").alias("t_anc"),
-                              F.col("ptr").alias("t_ptr"), F.col("status").alias("t_status"))
-        opened = state.where(F.col("status") == OPEN).join(
-            target, F.col("ptr") == F.col("t_node"), "left")
+        current = _union([*finished, active])
+        target = current.select(F.col("node").alias("t_node"), F.col("anc").alias("t_anc"),
+                                F.col("ptr").alias("t_ptr"), F.col("status").alias("t_status"))
+        opened = active.join(target, F.col("ptr") == F.col("t_node"), "left")
         grown = F.concat(F.col("anc"), F.coalesce(F.col("t_anc"), F.array().cast("array<string>")))
         repeats = (F.size(F.array_distinct(grown)) < F.size(grown)) | F.array_contains(grown, F.col("node"))
         t_status = F.coalesce(F.col("t_status"), F.lit(DONE))
-        stepped = opened.select(
+        stepped = _cut(opened.select(
             "node", grown.alias("anc"), F.col("t_ptr").alias("ptr"),
             F.when(repeats | (t_status == CYCLIC), F.lit(CYCLIC))
-             .when(t_status == DONE, F.lit(DONE)).otherwise(F.lit(OPEN)).alias("status"))
-        state = _cut(state.where(F.col("status") != OPEN).unionByName(stepped))
+             .when(t_status == DONE, F.lit(DONE)).otherwise(F.lit(OPEN)).alias("status")))
+        finished.append(stepped.where(F.col("status") != OPEN))
+        active = stepped.where(F.col("status") == OPEN)
+    state = _union([*finished, active])
     # A list with repeats holds every distinct ancestor before its first repeat, at
     # positions equal to their distances; array_distinct keeps first occurrences.
     lists = state.select("node", F.array_distinct("anc").alias("anc"))
