@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import quality_rules, repeated_passages, simhash
+from threadlens.llm import (chats, contamination, importance, licenses, pieces, quality_rules,
+                            repeated_passages, simhash, url_rules, warc)
 from threadlens.operators.common import materialize
+from threadlens.session import work_path
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -36,3 +40,56 @@ def repeated_passage_removal(spark: SparkSession, base: str) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
                       "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's URL may be used, and the rule that says so."""
+    return url_rules.judge_urls(_table(spark, base, "pages"))
+
+
+def chat_transcripts(spark: SparkSession, base: str) -> DataFrame:
+    """A transcript of every conversation that is no snapshot of a longer one."""
+    return chats.render_chats(_table(spark, base, "conversations"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page as read back from web archives written with equal payloads stored once."""
+    folder = work_path(spark, "archives", unique=True)
+    return warc.archive_and_read(spark, _table(spark, base, "pages"), folder)
+
+
+def importance_sample(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that importance resampling keeps: as large a share as is good among the
+    labelled ones."""
+    labels = _table(spark, base, "labels")
+    good = F.col("quality") == 1
+    share = labels.agg(F.avg(good.cast("int"))).first()[0] or 0.0
+    return importance.resample(_table(spark, base, "documents"), labels.where(good), share)
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark items that documents contain, literally or paraphrased."""
+    return contamination.contaminated(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Licence notices in the documents, by licence family."""
+    return licenses.license_notices(_table(spark, base, "documents"))
+
+
+def tokenizer_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> pieces.Vocabulary:
+    """The piece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return pieces.Vocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text back."""
+    return encode_documents(_table(spark, base, "documents"))
+
+
+def encode_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids`` and ``restored`` for every row of ``docs``."""
+    model = tokenizer_model()
+    rows = docs.select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
+    return rows.select("doc_id", F.size("ids").alias("n_tokens"), "ids",
+                       pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("restored"))
