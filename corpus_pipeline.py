@@ -37,8 +37,10 @@ def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     bytes does, and a document if nothing but spaces is left of it."""
     kept, spans = free_name(docs, "kept"), free_name(docs, "n_spans")
     cut = repeated_passages.remove_repeats(docs, kept=kept, n_spans=spans)
-    whole = F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\ufffd"), F.lit(""))
-    return (cut.withColumn("text", F.when(F.col(spans) > 0, whole).otherwise(F.col("text"))).where(f"`{spans}` = 0 or trim(text) <> ''")
+    whole = F.col(kept).cast("string")
+    valid = F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))
+    return (cut.withColumn("text", F.when(F.col(spans) > 0, valid).otherwise(whole))
+            .where(f"`{spans}` = 0 or trim(text) <> ''")
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 

@@ -35,10 +35,10 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document once passages that occur earlier are removed."""
-    docs = _table(spark, base, "documents").select("doc_id", "text")
-    cut = repeated_passages.remove_repeats(docs)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+    docs = _table(spark, base, "documents").select("doc_id", "text", n_bytes.alias("n_bytes"))
+    cut = repeated_passages.remove_repeats(docs)
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

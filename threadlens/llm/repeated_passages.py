@@ -19,10 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from threadlens.llm.batches import free_name, mix, slices, text_bytes
+from threadlens.llm.batches import each_text, free_name, mix, slices, text_bytes
 from threadlens.operators.common import materialize
 
 GRAM = 16
@@ -49,7 +52,8 @@ def _doubled(values: np.ndarray, have: int, want: int, join) -> np.ndarray:
 
 def suffix_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Row, start in the row's text, number of suffixes, bucket and identifier of every
-    block of the texts in ``data``."""
+    block of the texts in ``data``. The number is negative for blocks that repeat an earlier
+    one of the same text."""
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     grams = _doubled(_BYTES[data], 1, GRAM, _refine)
@@ -74,7 +78,13 @@ def suffix_blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     middle = strings[starts + sizes // 2]
     names = _refine(_refine(strings[starts], middle), strings[starts + sizes - 1]) + sizes.astype(np.uint64)
     rows = np.searchsorted(offsets, starts, side="right") - 1
-    return rows, starts - offsets[rows], sizes, buckets[starts].view(np.int64), names.view(np.int64)
+    # A block that repeats an earlier one of its own text is settled here. It gets a bucket
+    # of its own, so that one endlessly repeated line does not fill a bucket.
+    _, kept = np.unique(mix(names + mix(rows.astype(np.uint64))), return_index=True)
+    repeated = np.ones(len(rows), bool)
+    repeated[kept] = False
+    buckets = np.where(repeated, mix(names + starts.astype(np.uint64)), buckets[starts])
+    return rows, starts - offsets[rows], np.where(repeated, -sizes, sizes), buckets.view(np.int64), names.view(np.int64)
 
 
 def _blocks(docs: DataFrame, length: int) -> DataFrame:
@@ -84,12 +94,44 @@ def _blocks(docs: DataFrame, length: int) -> DataFrame:
             for first, last in slices(offsets):
                 rows, *found = suffix_blocks(data[offsets[first]:offsets[last]],
                                              offsets[first:last + 1] - offsets[first], length)
+                start, size, bucket, name = found
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows + first)), *map(pa.array, found)],
-                    ["doc_id", "start", "size", "bucket", "name"])
+                    [batch.column("doc_id").take(pa.array(rows + first)), pa.array(start * 256 + size + 128),
+                     pa.array(bucket), pa.array(name)], ["doc_id", "place", "bucket", "name"])
 
     ids = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return ids.mapInArrow(of_batches, "doc_id long, start long, size long, bucket long, name long")
+    return ids.mapInArrow(of_batches, "doc_id long, place long, bucket long, name long")
+
+
+@F.arrow_udf(T.BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """Compressed texts, since the two joins with all texts move most of the data."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([pack(t) for t in each_text(texts)], pa.binary())
+
+
+_OPEN = "bucket long, start long, size long"
+
+
+def _contents(packed: Column, blocks: Column, length: int) -> Column:
+    """The bytes of each block's strings, with the block."""
+
+    @F.arrow_udf(f"array<struct<{_OPEN}, content binary>>".replace(" long", ": long").replace(" binary", ": binary"))
+    def of_rows(packed: pa.Array, blocks: pa.Array) -> pa.Array:
+        unpack, contents = zstandard.ZstdDecompressor().decompress, []
+        flat = blocks.flatten()
+        starts, sizes = flat.field("start").to_pylist(), flat.field("size").to_pylist()
+        counts = pc.list_value_length(blocks).to_pylist()
+        at = 0
+        for data, count in zip(packed, counts):
+            text = unpack(data.as_py())
+            contents += [text[s:s + n + length - 1] for s, n in zip(starts[at:at + count], sizes[at:at + count])]
+            at += count
+        fields = [flat.field("bucket"), flat.field("start"), flat.field("size"), pa.array(contents, pa.binary())]
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()),
+                                        pa.StructArray.from_arrays(fields, ["bucket", "start", "size", "content"]))
+
+    return of_rows(packed, blocks)
 
 
 def _removed(starts: np.ndarray, masks: np.ndarray, length: int, size: int) -> np.ndarray:
@@ -105,14 +147,14 @@ def _removed(starts: np.ndarray, masks: np.ndarray, length: int, size: int) -> n
     return np.cumsum(steps[:-1]) > 0
 
 
-def _cut(text: Column, marks: Column, length: int) -> Column:
+def _cut(packed: Column, marks: Column, length: int) -> Column:
     """Struct of the bytes that stay and the number of runs removed."""
 
     @F.arrow_udf("kept binary, n_spans long")
-    def of_rows(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        kept, spans = [], []
-        for text, own in zip(texts.cast(pa.large_binary()), marks):
-            data = np.frombuffer(text.as_py() or b"", np.uint8)
+    def of_rows(packed: pa.Array, marks: pa.Array) -> pa.Array:
+        unpack, kept, spans = zstandard.ZstdDecompressor().decompress, [], []
+        for text, own in zip(packed, marks):
+            data = np.frombuffer(unpack(text.as_py()), np.uint8)
             if own.is_valid and len(data):
                 fields = own.values
                 low, high, start = (fields.field(k).to_numpy(zero_copy_only=False) for k in ("low", "high", "start"))
@@ -125,7 +167,7 @@ def _cut(text: Column, marks: Column, length: int) -> Column:
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(spans, pa.int64())],
                                           ["kept", "n_spans"])
 
-    return of_rows(text, marks)
+    return of_rows(packed, marks)
 
 
 _HALF = 60
@@ -137,17 +179,16 @@ def repeated_suffixes(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id`` and ``marks``: its suffixes whose first ``length`` bytes start earlier,
     as blocks with their start and one bit per suffix. Documents without any are absent."""
     blocks = _blocks(docs, length).repartition("bucket")
+    again = ("place % 256 < 128 or rank() over (partition by bucket, name order by doc_id, div(place, 256)) > 1")
     blocks = materialize(
-        blocks.select("*", F.expr("rank() over (partition by bucket, name order by doc_id, start) > 1").alias("again"),
+        blocks.select("*", F.expr(again).alias("again"),
                       F.expr("min(name) over (partition by bucket) < max(name) over (partition by bucket)").alias("mixed"))
-        .where("again or mixed"))
+        .where("again or mixed")
+        .selectExpr("doc_id", "div(place, 256) as start", "abs(place % 256 - 128) as size", "bucket", "again"))
     open_blocks = (blocks.where("not again").groupBy("doc_id")
-                   .agg(F.collect_list(F.struct("start", "size", "bucket")).alias("blocks")))
-    contents = (docs.select(F.col("doc_id").cast("long"), F.encode("text", "utf-8").alias("text"))
-                .join(open_blocks, "doc_id")
-                .select("doc_id", F.expr(f"inline(transform(blocks, b -> named_struct('bucket', b.bucket, 'start', b.start,"
-                                         f" 'size', b.size, 'content', substring(text, cast(b.start + 1 as int),"
-                                         f" cast(b.size + {length - 1} as int)))))")))
+                   .agg(F.collect_list(F.struct("bucket", "start", "size")).alias("blocks")))
+    contents = (docs.select(F.col("doc_id").cast("long"), _packed("text").alias("packed")).join(open_blocks, "doc_id")
+                .select("doc_id", F.inline(_contents(F.col("packed"), F.col("blocks"), length))))
     suffixes = (contents.repartition("bucket")
                 .select("doc_id", "bucket", "start", "content", F.explode(F.expr("sequence(0L, size - 1)")).alias("at"))
                 .select("doc_id", "bucket", "start", "at",
@@ -162,8 +203,8 @@ def repeated_suffixes(docs: DataFrame, length: int = 100) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, kept: str = "kept", n_spans: str = "n_spans") -> DataFrame:
-    """``docs`` with what stays of every text, as UTF-8 bytes in the binary column
-    ``kept``, and the number of separate runs of bytes removed.
+    """``docs`` without ``text``, but with what stays of it, as UTF-8 bytes in the binary
+    column ``kept``, and the number of separate runs of bytes removed.
 
     ``doc_id`` says which document comes first. A null text counts as empty. Rows without
     ``doc_id`` are left whole and nothing is removed because of them. Rows that repeat a
@@ -172,9 +213,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, kept: str = "kept", n_spa
     are carried along. An empty table gives an empty result.
     """
     marks = repeated_suffixes(docs, length)
-    marked, cut = free_name(docs, "marks"), free_name(docs, "cut")
+    packed, marked, cut = (free_name(docs, name) for name in ("packed", "marks", "cut"))
     marks = marks.select(F.col("doc_id").alias(f"{marked}_id"), F.col("marks").alias(marked))
-    return (docs.join(marks, docs["doc_id"] == marks[f"{marked}_id"], "left")
-            .withColumn(cut, _cut(docs["text"], F.col(marked), length))
+    return (docs.withColumn(packed, _packed("text")).drop("text")
+            .join(marks, F.col("doc_id") == F.col(f"{marked}_id"), "left")
+            .withColumn(cut, _cut(F.col(packed), F.col(marked), length))
             .withColumns({kept: F.col(cut)["kept"], n_spans: F.col(cut)["n_spans"]})
-            .drop(marked, f"{marked}_id", cut))
+            .drop(packed, marked, f"{marked}_id", cut))
