@@ -14,13 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.batches import slices, text_bytes, word_hashes
 
 STEP = 12          # words from one passage to the next; a passage has twice as many
-RANK = 128         # singular vectors
+RANK = 96          # singular vectors
+MAX_SHARE = 0.01   # terms of more passages than this tell little
 MIN_COSINE = 0.5
 MIN_COMMON = 0.7   # share of an item's words found in order
 MIN_ANSWER = 0.5   # the same for its last quarter
@@ -28,21 +30,21 @@ BLOCK_ITEMS = 5_000
 SLICE_BYTES = 1 << 20
 _TERM_ROWS = 64    # terms whose sums travel in one row
 
-# Letters (lower case), digits and all bytes of characters beyond ASCII make words.
+# ASCII letters (texts are lower-cased first), digits and all bytes of characters beyond ASCII make words.
 _TABLE = np.zeros(256, np.uint8)
 for _low, _high in ((48, 58), (97, 123), (128, 256)):
     _TABLE[_low:_high] = np.arange(_low, _high)
-_TABLE[65:91] = np.arange(97, 123)
 
 
 class _Terms:
     """The words of a block of benchmark items, each with a number."""
 
     def __init__(self, texts: list[str]):
-        data, offsets = text_bytes(pa.array(texts, pa.string()))
+        data, offsets = text_bytes(pc.utf8_lower(pa.array(texts, pa.string())))
         words, ends = word_hashes(data, offsets, _TABLE)
         self.terms = np.unique(words)
         self.items = [self.number(words[a:b]) for a, b in zip([0, *ends[1:-1]], ends[1:])]
+        self.chosen = np.ones(len(self.terms), bool)
         self.begins = np.zeros(1 << 20, bool)
         self.begins[self.terms >> np.uint64(44)] = True
 
@@ -51,11 +53,23 @@ class _Terms:
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         return np.where(self.terms[at] == words, at, -1)
 
+    def keep(self, counts: np.ndarray, passages: float) -> None:
+        """Search only by terms of at most a hundredth of all passages, and by the eight
+        rarest terms of every item. Words are still numbered and compared in full."""
+        chosen = counts <= MAX_SHARE * passages
+        for own in self.items:
+            different = np.unique(own)
+            chosen[different[np.argsort(counts[different], kind="stable")[:8]]] = True
+        self.begins[:] = False
+        self.begins[self.terms[chosen] >> np.uint64(44)] = True
+        self.chosen = chosen
+
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and numbers of the words that belong to an item."""
         maybe = np.flatnonzero(self.begins[words >> np.uint64(44)])
         numbers = self.number(words[maybe])
-        return maybe[numbers >= 0], numbers[numbers >= 0]
+        found = (numbers >= 0) & self.chosen[numbers]
+        return maybe[found], numbers[found]
 
 
 class _Passages:
@@ -91,7 +105,7 @@ class _Passages:
 
 def _each_slice(batches: Iterator[pa.RecordBatch], terms: _Terms) -> Iterator[tuple[pa.RecordBatch, int, _Passages]]:
     for batch in batches:
-        data, offsets = text_bytes(batch.column("text"))
+        data, offsets = text_bytes(pc.utf8_lower(batch.column("text")))
         for first, last in slices(offsets, SLICE_BYTES):
             yield batch, first, _Passages(terms, data[offsets[first]:offsets[last]],
                                           offsets[first:last + 1] - offsets[first])
@@ -138,6 +152,8 @@ def latent_terms(texts: DataFrame, terms: _Terms, rank: int = RANK, seed: int =
     # vectors would describe the most frequent words, which all passages share.
     weights = np.log((1 + counts[:, 1].max()) / (1 + counts[:, 0])) / np.sqrt(1 + counts[:, 0])
     weights = weights.astype(np.float32)[:, None]
+    terms.keep(counts[:, 0], counts[:, 1].max())
+    weights[~terms.chosen] = 0
     probe = weights * np.random.default_rng(seed).standard_normal((size, rank)).astype(np.float32)
 
     def images(batches: Iterator[pa.RecordBatch], total: np.ndarray) -> None:
@@ -183,19 +199,22 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
         for batch, first, passages in _each_slice(batches, terms):
             best: dict[tuple[int, int], tuple] = {}
             vectors = _unit(passages.whole(latent))
-            for at in range(0, len(vectors), 1 << 14):
-                near = vectors[at:at + (1 << 14)] @ centres.T
-                for cell, item in np.argwhere(near >= MIN_COSINE).tolist():
-                    row = int(np.searchsorted(passages.first, at + cell, side="right")) - 1
+            filled = np.flatnonzero(vectors.any(axis=1))
+            for at in range(0, len(filled), 1 << 12):
+                cells = filled[at:at + (1 << 12)]
+                near = vectors[cells] @ centres.T
+                for k, item in np.argwhere(near >= MIN_COSINE).tolist():
+                    cell = int(cells[k])
+                    row = int(np.searchsorted(passages.first, cell, side="right")) - 1
                     begin, end = int(passages.ends[row]), int(passages.ends[row + 1])
-                    here = begin + (at + cell - int(passages.first[row])) * STEP
+                    here = begin + (cell - int(passages.first[row])) * STEP
                     own = item_words[item]
                     words = terms.number(passages.words[max(begin, here - len(own)):
                                                         min(end, here + 2 * STEP + len(own))]).tolist()
                     common = common_in_order(own, words) / len(own)
                     answer = common_in_order(endings[item], words) / len(endings[item])
                     if common >= MIN_COMMON and answer >= MIN_ANSWER:
-                        found = (common, answer, float(near[cell, item]))
+                        found = (common, answer, float(near[k, item]))
                         best[row, item] = max(best.get((row, item), found), found)
             if best:
                 ids = batch.column("doc_id")

@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ CACHED_WORDS = 500_000
 CACHED_PAIRS = 2_000_000
 BATCH_CELLS = 1 << 20  # words times length handled together
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+# No piece goes on behind a space, so these parts can be encoded on their own.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -218,13 +220,19 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def of_ids(ids: pa.Array) -> pa.Array:
-        texts = []
-        for row in ids:
-            if row.is_valid:
-                data = b"".join(map(shown.__getitem__, row.values.to_numpy(zero_copy_only=False).tolist()))
-                texts.append(data.decode("utf-8", "replace").removeprefix(" "))
-            else:
-                texts.append(None)
-        return pa.array(texts, pa.string())
+        parts, table = [], pa.array(shown, pa.large_binary())
+        for at in range(0, len(ids), 1000):
+            part = ids[at:at + 1000]
+            spelt = table.take(part.flatten())
+            edges = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))])
+            ends = np.frombuffer(spelt.buffers()[1], np.int64)[edges] if len(spelt) else edges.astype(np.int64)
+            texts = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends), spelt.buffers()[2]])
+            try:
+                texts = texts.cast(pa.large_string())
+            except pa.ArrowInvalid:
+                texts = pa.array([t.as_py().decode("utf-8", "replace") for t in texts], pa.large_string())
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+            parts.append(pc.if_else(part.is_null(), pa.scalar(None, pa.large_string()), texts).cast(pa.string()))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return of_ids(ids)
