@@ -188,7 +188,8 @@ def read_archives(archives: DataFrame, split_bytes: int = 16 << 20, payloads: bo
         if rows:
             yield pack()
 
-    return ranges.repartition("file", "start").mapInArrow(of_ranges, RECORDS)
+    tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, ranges.count())
+    return ranges.repartition(tasks, "file", "start").mapInArrow(of_ranges, RECORDS)
 
 
 def page_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
