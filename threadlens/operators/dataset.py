@@ -127,16 +127,10 @@ class MergeReport:
             self.stages, "stage string, rows_before bigint, rows_after bigint, duplicate_columns array<string>")
 
 
-def merge_left(left: DataFrame, right: DataFrame, on: list[str] | str, how: str = "left") -> DataFrame:
-    """A join that keeps duplicated column names visible (so the merge check sees them):
-    only the key columns are merged."""
-    return left.join(right, on, how)
-
-
 def build_dataset(comments: DataFrame, users: DataFrame, user_feats: DataFrame,
                   comment_feats: DataFrame, ages: DataFrame, report: MergeReport | None = None,
                   strict: bool = True) -> DataFrame:
-    """The 59-column dataset. Each of the three joins is checked for a changed row count
+    """The 59-column dataset. Each of the joins is checked for a changed row count
     or a duplicated column name (failing in strict mode); the checks aggregate the join
     keys only, so the wide joins run once, when the dataset is produced."""
     report = report if report is not None else MergeReport()
@@ -144,9 +138,9 @@ def build_dataset(comments: DataFrame, users: DataFrame, user_feats: DataFrame,
     users_full = report.check_join("users_features", users, user_feats, "author", "left", strict)
     comments_full = report.check_join("comments_features", top, comment_feats, "comment_id", "left", strict)
     kept = drop_missing_users(comments, users)
-    report.check_join("comments_users", kept, users, "author", "inner", strict)
-    kept_full = comments_full.join(users_full.select("author"), "author", "left_semi")
-    dataset = kept_full.join(users_full, "author").join(ages, ["post_id", "author"], "left")
+    kept_full = comments_full.join(kept.select("comment_id"), "comment_id", "left_semi")
+    with_users = report.check_join("comments_users", kept_full, users_full, "author", "inner", strict)
+    dataset = MergeReport().check_join("account_ages", with_users, ages, ["post_id", "author"], "left", strict)
     return dataset.select(*DATASET_COLUMNS)
 
 

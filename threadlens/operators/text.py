@@ -18,18 +18,13 @@ the means over occurrences, 0 when there are none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions import text as T
-from threadlens.operators.common import materialize, within_rows
+from threadlens.operators.common import bounded_broadcast, materialize, within_rows
 from threadlens.operators.history import load_allowlist
 
-# Known-spelling stems are matched as substrings of every unknown word, so they are kept
-# as a literal list in the plan; this bounds that list.
-MAX_STEMS = 20_000
-
-
 def basic_text_columns(comments: DataFrame) -> DataFrame:
     """Per comment: link count, citation, user mention and character count."""
     body = T.body_or_empty()
@@ -53,19 +48,18 @@ def word_tokens(comments: DataFrame) -> DataFrame:
         .withColumn("position", F.col("position").cast("bigint"))
 
 
-def stem_list(allowlist: DataFrame, limit: int = MAX_STEMS) -> list[str]:
-    """Distinct non-blank stems, checked against ``limit`` before they enter the plan."""
-    stems = load_allowlist(allowlist).limit(limit + 1).collect()
-    if len(stems) > limit:
-        raise ValueError(f"allow-list has more than {limit} stems; raise MAX_STEMS deliberately")
-    return sorted(r.stem for r in stems)
-
-
-def excused(word: Column, stems: list[str]) -> Column:
-    """True when the word contains any known-spelling stem."""
-    if not stems:
-        return F.lit(False)
-    return F.exists(F.lit(stems), lambda s: F.instr(word, s) > 0)
+def excused_words(words: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """The different values of ``word`` that contain a known-spelling stem. Every part of a
+    word that is as long as some stem is joined to the stems, so their number does not
+    matter; only their different lengths reach the plan."""
+    stems = load_allowlist(allowlist)
+    lengths = [r.n for r in stems.select(F.length("stem").alias("n")).distinct().collect()]
+    if not lengths:
+        return words.select("word").limit(0)
+    parts = F.transform(F.array(*map(F.lit, sorted(lengths))), lambda n: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length("word") - n + 1, F.lit(1))), lambda i: F.substring(F.col("word"), i, n)))
+    return (words.select("word", F.explode(F.flatten(parts)).alias("stem"))
+            .join(stems, "stem", "left_semi").select("word").distinct())
 
 
 def word_table(word_list: DataFrame, lexicon: DataFrame, profane_terms: DataFrame) -> DataFrame:
@@ -105,7 +99,6 @@ def word_features(comments: DataFrame, word_list: DataFrame, lexicon: DataFrame,
     ordered list of misspelled words (repeats kept). ``carry`` names per-comment columns
     passed through unchanged."""
     carry = carry or []
-    stems = stem_list(allowlist)
     # The word table is built once (it feeds three joins) and broadcast after its row
     # count is checked; the modifier tables are subsets of it.
     words = materialize(word_table(word_list, lexicon, profane_terms))
@@ -117,8 +110,12 @@ def word_features(comments: DataFrame, word_list: DataFrame, lexicon: DataFrame,
         F.col("word").alias("prev1"), F.col("negator").alias("p1_neg"),
         F.col("intensifier").alias("p1_int"), F.col("intensity").alias("p1_intensity")))
     m2 = hint(modifiers.select(F.col("word").alias("prev2"), F.col("negator").alias("p2_neg")))
+    spoken = comments.select(F.explode(T.words(T.body_or_empty())).alias("word")).distinct()
+    unknown = spoken.join(words.where("in_dict"), "word", "left_anti")
+    excused = materialize(excused_words(unknown, allowlist).withColumn("excused", F.lit(True)))
     tokens = (_tokens_in_context(comments, carry)
               .join(info, "word", "left")
+              .join(bounded_broadcast(excused), "word", "left")
               .join(m1, "prev1", "left")
               .join(m2, "prev2", "left"))
 
@@ -131,7 +128,7 @@ def word_features(comments: DataFrame, word_list: DataFrame, lexicon: DataFrame,
     pol = F.when(scored, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pol)))
     subj = F.when(scored, F.greatest(F.lit(0.0), F.least(F.lit(1.0), subj)))
     error = (F.col("word").isNotNull() & ~F.coalesce("in_dict", F.lit(False))
-             & ~excused(F.col("word"), stems))
+             & F.col("excused").isNull())
 
     agg = tokens.groupBy("comment_id").agg(
         *[F.first(c).alias(c) for c in carry],

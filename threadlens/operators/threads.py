@@ -73,14 +73,14 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_roots(nodes: DataFrame) -> DataFrame:
     """Root and depth of every comment by pointer doubling.
 
     Output: comment_id, post_id, author, root_id, root_author, depth; root_id and depth
     are NULL for orphans (a missing ancestor or a cycle). Law: roots + their descendants
     + orphans = all comments.
     """
-    rounds = max_rounds if max_rounds is not None else _max_rounds(nodes)
+    rounds = _max_rounds(nodes)
     state = nodes.select(
         F.col("comment_id").alias("node"), "post_id", "author",
         F.when(F.col("is_top"), F.col("comment_id")).otherwise(F.col("parent_comment_id")).alias("ptr"),
@@ -125,12 +125,12 @@ def comment_roots(roots: DataFrame) -> DataFrame:
     return roots.select("comment_id", "post_id", "root_id", "depth")
 
 
-def ancestor_pairs(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def ancestor_pairs(nodes: DataFrame) -> DataFrame:
     """Every (ancestor, descendant, distance >= 1) pair along parent chains, by doubling
     ancestor lists. Chains stop at a top-level comment or a missing parent; a chain that
     runs into a cycle lists each distinct ancestor once at its first (shortest)
     distance, and a comment is never its own descendant."""
-    rounds = max_rounds if max_rounds is not None else _max_rounds(nodes) + 1
+    rounds = _max_rounds(nodes) + 1
     has_parent = F.col("parent_comment_id").isNotNull()
     state = nodes.select(
         F.col("comment_id").alias("node"),

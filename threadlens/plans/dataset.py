@@ -77,7 +77,7 @@ def dataset_table(spark: SparkSession, base: str) -> DataFrame:
     built = assemble(spark, base)
     path = work_path(spark, "dataset", unique=True)
     storage.write_partitioned(built.dataset, path)
-    written = spark.read.parquet(path).select(*DATASET_COLUMNS)
+    written = storage.read_with_schema(spark, path, built.dataset.schema)
     storage.assert_unique(written, "comment_id", "dataset")
     return written
 

@@ -11,7 +11,6 @@ the model that training saved for the same inputs.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -28,7 +27,7 @@ from threadlens.operators import evaluation as ev
 from threadlens.operators.common import materialize
 from threadlens.plans.dataset import DATASET_CTES, dataset_table
 from threadlens.schemas import MODEL_FEATURES
-from threadlens.session import path_exists, work_path
+from threadlens.session import path_exists, qualified_path, work_path
 
 
 def labelled(spark: SparkSession, base: str, dataset: DataFrame | None = None) -> DataFrame:
@@ -46,7 +45,7 @@ def scaled(spark: SparkSession, base: str) -> DataFrame:
 
 def model_path(spark: SparkSession, base: str, name: str) -> str:
     """Where the pipeline fitted on ``base`` is saved."""
-    key = hashlib.md5(os.path.abspath(base).encode("utf-8")).hexdigest()[:16]
+    key = hashlib.md5(qualified_path(spark, base).encode("utf-8")).hexdigest()[:16]
     return work_path(spark, "models", key, name)
 
 
@@ -135,21 +134,11 @@ def cross_validate(spark: SparkSession, base: str) -> DataFrame:
     return tuning.cross_validate(spark, clf.train_rows(rows))
 
 
-# The grid of the registered job: the full forest grid (one fit per fold, scored by tree
-# prefixes), boosting rounds 90..150 by 3 at depth 4 and rate 0.21 (one fit per fold), and
-# three SVM penalties. The full search space, ``tuning.default_grid()``, is a parameter;
-# it needs over 7,000 fits at 10 folds even with prefix scoring.
-COMPACT_GRID = {
-    clf.RANDOM_FOREST: [{"trees": t, "impurity": "entropy"} for t in range(1, 100)],
-    clf.BOOSTED_TREES: [{"depth": 4, "rate": 0.21, "rounds": n} for n in range(90, 151, 3)],
-    clf.KERNEL_SVM: [{"C": c, "gamma": 0.04, "kernel": "rbf"} for c in (0.1, 1.1, 2.1)],
-}
-
-
 def grid_search(spark: SparkSession, base: str, grid: dict | None = None) -> DataFrame:
-    """Candidates of each classifier ranked by 10-fold accuracy."""
+    """Candidates of each classifier ranked by 10-fold accuracy; by default the whole search
+    space of ``tuning.default_grid``, which takes hours on a small cluster."""
     rows = labelled(spark, base)
-    return tuning.grid_search(spark, clf.train_rows(rows), COMPACT_GRID if grid is None else grid)
+    return tuning.grid_search(spark, clf.train_rows(rows), grid)
 
 
 def feature_importances(spark: SparkSession, base: str) -> DataFrame:

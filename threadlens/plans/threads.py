@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import threads as ops
+from threadlens.operators.common import materialize
 from threadlens.plans.ingest import COMMENT_TABLE_CTES, comment_table
 from threadlens.sources import ForumTables
 
 
 def _nodes(spark: SparkSession, base: str):
-    comments = comment_table(ForumTables(spark, base))
+    # Stored first: the tree walk and the statistics both start from it.
+    comments = materialize(comment_table(ForumTables(spark, base)))
     return comments, ops.tree_nodes(comments)
 
 

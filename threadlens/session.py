@@ -30,6 +30,7 @@ def build_session(app_name: str = "threadlens", master: str | None = None,
     conf = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -83,6 +84,15 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join([base.rstrip("/"), *segments])
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, the same from whatever folder a job is started."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.isAbsolute() and hpath.toUri().getScheme():
+        return str(hpath.toString())
+    return str(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
