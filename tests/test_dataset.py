@@ -63,3 +63,43 @@ def test_join_check_counts_from_keys_match_the_join(spark):
         ops.MergeReport().check_join("stage", left, right, "author", "left")
     unique = right.dropDuplicates(["author"])
     ops.MergeReport().check_join("stage", left, unique, "author", "left")
+
+
+def test_dataset_of_one_numeric_post_keeps_text_ids(spark, tmp_path):
+    # Made-up rows: one post whose id looks like a number, one comment, one author.
+    from threadlens.plans.dataset import build_dataset
+    from threadlens.schemas import RAW
+
+    rows = {"posts": [("100000", "op", 100.0)], "comment_ids": [("100000", "c1")],
+            "archive_comments": [("c1", "t3_100000", "ann", "some text", 200)],
+            "live_comments": [("c1", "some text", "False", 0, 50, False, "t3_100000", 110.0)],
+            "profiles": [("ann", 5, 6, True, 50.0)]}
+    for name, schema in RAW.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    setting = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        data = build_dataset(spark, str(tmp_path))
+        assert dict(data.dtypes)["post_id"] == "string" and [r.post_id for r in data.collect()] == ["100000"]
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_a_doubled_join_row_fails_the_build(spark):
+    import pytest
+
+    from threadlens.operators.dataset import MergeError, MergeReport
+
+    left = spark.createDataFrame([("p", "a")], "post_id string, author string")
+    ages = spark.createDataFrame([("p", "a", 1), ("p", "a", 1)], "post_id string, author string, age int")
+    with pytest.raises(MergeError):
+        MergeReport().check_join("account_ages", left, ages, ["post_id", "author"])
+
+
+def test_stored_paths_do_not_depend_on_the_working_folder(spark, tmp_path, monkeypatch):
+    from threadlens.session import qualified_path
+
+    monkeypatch.chdir(tmp_path)
+    assert qualified_path(spark, "s3a://bucket/forum") == "s3a://bucket/forum"
+    assert qualified_path(spark, "/data/forum") == "file:/data/forum"

@@ -171,3 +171,11 @@ def test_grid_search_marks_one_best_candidate_per_model(spark):
         assert sum(r.best for r in rows) == 1
         best = [r for r in rows if r.best][0]
         assert best.mean_accuracy == max(r.mean_accuracy for r in rows)
+
+
+def test_folds_without_rows_do_not_count():
+    from threadlens.models.tuning import mean_and_spread
+
+    assert mean_and_spread([0.5, float("nan"), 1.0]) == (0.75, 0.25)
+    with pytest.raises(ValueError):
+        mean_and_spread([float("nan")])
