@@ -20,6 +20,7 @@ _BASE = 0x9E3779B97F4A7C15
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column end to end, and the offset at which each row
     starts (one more than rows). A null counts as an empty text."""
+    pa.default_memory_pool().release_unused()
     column = column.cast(pa.large_binary())
     if column.null_count:
         column = column.fill_null(b"")
@@ -34,6 +35,7 @@ def each_text(column: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of every row, one after the other; a null counts as empty."""
     for text in column.cast(pa.large_binary()):
         yield text.as_py() or b""
+    pa.default_memory_pool().release_unused()  # idle workers would keep it beside the next stage's
 
 
 def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

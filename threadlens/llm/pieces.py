@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
 CACHED_PAIRS = 1_000_000
 BATCH_CELLS = 1 << 18  # words times length handled together
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -203,8 +203,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def of_texts(texts: pa.Array) -> pa.Array:
         encoder, parts = _encoder(model), []
-        for at in range(0, len(texts), 200):
-            part = texts[at:at + 200]
+        for at in range(0, len(texts), 1000):
+            part = texts[at:at + 1000]
             ids, ends = encoder.encode(part.to_pylist())
             offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
             parts.append(pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()), mask=part.is_null()))
