@@ -93,7 +93,10 @@ class _Passages:
         sums = np.zeros((self.first[-1], table.shape[1]), np.float32)
         if len(self.cell):
             edges = np.flatnonzero(np.diff(self.cell, prepend=-1))
-            sums[self.cell[edges]] = np.add.reduceat(table[self.numbers], edges, axis=0)
+            sizes = np.diff(edges, append=len(self.cell))
+            for k in range(sizes.max()):  # the k-th term of every half at once; there are at most STEP
+                edges, sizes = edges[sizes > k], sizes[sizes > k]
+                sums[self.cell[edges]] += table[self.numbers[edges + k]]
         return sums
 
     def whole(self, table: np.ndarray) -> np.ndarray:
@@ -176,8 +179,8 @@ def common_in_order(item: list[int], words: list[int]) -> int:
     for k, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << k
     free = full = (1 << len(item)) - 1
-    for word in words:
-        hit = free & places.get(word, 0)
+    for place in filter(None, map(places.get, words)):  # other words change nothing
+        hit = free & place
         free = ((free + hit) | (free - hit)) & full
     return len(item) - free.bit_count()
 
@@ -211,8 +214,10 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                     words = terms.number(passages.words[max(begin, here - len(own)):
                                                         min(end, here + 2 * STEP + len(own))]).tolist()
                     common = common_in_order(own, words) / len(own)
+                    if common < MIN_COMMON:
+                        continue
                     answer = common_in_order(endings[item], words) / len(endings[item])
-                    if common >= MIN_COMMON and answer >= MIN_ANSWER:
+                    if answer >= MIN_ANSWER:
                         found = (common, answer, float(near[k, item]))
                         best[row, item] = max(best.get((row, item), found), found)
             if best:
