@@ -48,7 +48,7 @@ def _record(record_id: str, url: str | None, payload: bytes, refers_to: str | No
         head += [f"WARC-Refers-To: <{refers_to}>",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     data = "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
-    packer = zlib.compressobj(5, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(1, zlib.DEFLATED, 31)
     return packer.compress(data) + packer.flush()
 
 
