@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 CACHED_WORDS = 300_000
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 400_000
 BATCH_CELLS = 1 << 18  # words times length handled together
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # No piece goes on behind a space, so these parts can be encoded on their own.
@@ -43,6 +44,18 @@ class Vocabulary:
         for byte, piece in enumerate(byte_ids):
             shown[piece] = bytes([byte])
         self.shown = shown
+        # Pieces that merging can produce. Found here once, so that not every task has to.
+        self.own = [(p, i) for p, i in self.ids.items() if self.merged(p) == [p]]
+
+    def merged(self, text: str) -> list[str]:
+        """Merge the best neighbouring pair, the leftmost of equal ones, until none is left."""
+        parts, scores = list(text), self.scores
+        while True:
+            found = [(scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]
+            if not found:
+                return parts
+            at = -max(found)[1]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -68,7 +81,7 @@ class Encoder:
         self.pairs: dict[int, bool] = {}
         self.pair_keys, self.pair_stands = np.full(1 << 21, -1, np.int64), np.zeros(1 << 21, bool)
         self._forget()
-        own = [(p, i) for p, i in vocabulary.ids.items() if self._merged(p) == [p]]
+        own = vocabulary.own
         self.longest = max((len(p) for p, _ in own), default=1)
         hashes = np.array([self._hashes(np.array([list(map(ord, p))], np.uint64))[0, -1] for p, _ in own], np.uint64)
         order = np.argsort(hashes)
@@ -81,16 +94,6 @@ class Encoder:
         self.words: dict[str, int] = {}
         self.flat, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def _merged(self, text: str) -> list[str]:
-        """Merge the best neighbouring pair, the leftmost of equal ones, until none is left."""
-        parts, scores = list(text), self.vocabulary.scores
-        while True:
-            found = [(scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]
-            if not found:
-                return parts
-            at = -max(found)[1]
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-
     @staticmethod
     def _hashes(codes: np.ndarray) -> np.ndarray:
         """Hash of every beginning, row by row; column k covers k characters."""
@@ -110,11 +113,11 @@ class Encoder:
                 if len(self.pairs) > CACHED_PAIRS:
                     self.pairs.clear()
                 a, b = names[key // size], names[key % size]
-                stands = self.pairs[key] = self._merged(a + b) == [a, b]
+                stands = self.pairs[key] = self.vocabulary.merged(a + b) == [a, b]
             slot = (key * int(_BASE) & (1 << 64) - 1) >> 43
             self.pair_keys[slot], self.pair_stands[slot] = key, stands
         stands, odd = self.pair_stands[slots], np.flatnonzero(self.pair_keys[slots] != keys)
-        stands[odd] = [self._merged(names[k // size] + names[k % size]) == [names[k // size], names[k % size]]
+        stands[odd] = [self.vocabulary.merged(names[k // size] + names[k % size]) == [names[k // size], names[k % size]]
                        if k not in self.pairs else self.pairs[k] for k in keys[odd].tolist()]
         return stands
 
@@ -178,9 +181,9 @@ class Encoder:
         split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.words) > CACHED_WORDS:
             self._forget()
-        self.learn({w for words in split for w in words} - self.words.keys())
+        self.learn(set(chain.from_iterable(split)) - self.words.keys())
         total = sum(map(len, split))
-        rows = np.fromiter((self.words[w] for words in split for w in words), np.int64, total)
+        rows = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64, total)
         starts, sizes = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.flat[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
