@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm import contamination, quality_rules, repeated_passages, simhash
-from threadlens.llm.batches import free_name
+from threadlens.llm.batches import free_name, short_batches
 from threadlens.llm.queries import encode_documents
 from threadlens.operators.common import materialize
 from threadlens.session import work_path
@@ -20,6 +20,7 @@ from threadlens.session import work_path
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    short_batches(spark)
     measured = quality_rules.statistics(F.col("text"))
     model = quality_rules.fit_outlier_model(materialize(docs.select("lang", "source", measured.alias("s"))))
     s, kept = free_name(docs, "statistics"), free_name(docs, "kept")
@@ -28,6 +29,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
+    short_batches(spark)
     groups = simhash.near_duplicates(docs)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
@@ -35,6 +37,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur earlier. A character goes if any of its
     bytes does, and a document if nothing but spaces is left of it."""
+    short_batches(spark)
     kept, spans = free_name(docs, "kept"), free_name(docs, "n_spans")
     cut = repeated_passages.remove_repeats(docs, kept=kept, n_spans=spans)
     whole = F.col(kept).cast("string")
@@ -46,12 +49,14 @@ def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no item of the benchmark."""
+    short_batches(spark)
     leaks = contamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every document that remains."""
+    short_batches(spark)
     return encode_documents(docs)
 
 

@@ -10,13 +10,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+BATCH_ROWS = 2_000
 SPACES = b" \t\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Send fewer rows at a time to Python from now on, unless the session already does. Spark
+    counts rows, not bytes, and its usual number is meant for rows much shorter than texts."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column end to end, and the offset at which each row
     starts (one more than rows). A null counts as an empty text."""

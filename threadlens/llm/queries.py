@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from threadlens.llm import (chats, contamination, importance, licenses, pieces, quality_rules,
                             repeated_passages, simhash, url_rules, warc)
+from threadlens.llm.batches import short_batches
 from threadlens.operators.common import materialize
 from threadlens.session import work_path
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    short_batches(spark)
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
