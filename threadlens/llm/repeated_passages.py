@@ -167,7 +167,8 @@ def _cut(packed: Column, marks: Column, length: int) -> Column:
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(spans, pa.int64())],
                                           ["kept", "n_spans"])
 
-    return of_rows(packed, marks)
+    # A filter on the result would otherwise move below it, and every text would be cut twice.
+    return of_rows.asNondeterministic()(packed, marks)
 
 
 _HALF = 60
