@@ -3,8 +3,9 @@
 Documents are read as overlapping passages. Passages and benchmark items are compared in a
 latent semantic space: TF-IDF vectors over the benchmark's terms, projected on the leading
 singular vectors of all passages of the corpus, which a randomised singular value
-decomposition finds in two passes. Passages close to an item by cosine are then checked
-against the item's own words: enough of them must follow in the same order, and so must
+decomposition finds in two passes. Items longer than a passage are also searched for passage
+by passage, as no passage resembles the whole of a long item. Passages close to an item by
+cosine are then checked against all of the item's own words: enough of them must follow in the same order, and so must
 enough of its ending, where the answer stands.
 """
 
@@ -27,6 +28,7 @@ MIN_COSINE = 0.5
 MIN_COMMON = 0.7   # share of an item's words found in order
 MIN_ANSWER = 0.5   # the same for its last quarter
 BLOCK_ITEMS = 5_000
+BLOCK_CHARS = 2_000_000  # the same for the length of their texts
 _TERM_ROWS = 64    # terms whose sums travel in one row
 
 # ASCII letters (texts are lower-cased first), digits and all bytes of characters beyond ASCII make words.
@@ -35,6 +37,18 @@ for _low, _high in ((48, 58), (97, 123), (128, 256)):
     _TABLE[_low:_high] = np.arange(_low, _high)
 
 
+def _cut(item: np.ndarray) -> list[np.ndarray]:
+    """The passages of an item that is longer than one; the last ends where the item does.
+
+    They need not overlap, since those of documents do: wherever a copy begins, each has a
+    passage of the document at most half a step away.
+    """
+    size = 2 * STEP
+    if len(item) <= size:
+        return []
+    return [item[min(at, len(item) - size):][:size] for at in range(0, len(item), size)]
+
+
 class _Terms:
     """The words of a block of benchmark items, each with a number."""
 
@@ -43,6 +57,10 @@ class _Terms:
         words, ends = word_hashes(data, offsets, _TABLE)
         self.terms = np.unique(words)
         self.items = [self.number(words[a:b]) for a, b in zip([0, *ends[1:-1]], ends[1:])]
+        # What is searched for: every item and, of those longer than a passage, their passages.
+        parts = [(k, part) for k, own in enumerate(self.items) for part in (own, *_cut(own))]
+        self.owners = np.array([k for k, _ in parts])
+        self.parts = [part for _, part in parts]
         self.chosen = np.ones(len(self.terms), bool)
         self.begins = np.zeros(1 << 20, bool)
         self.begins[self.terms >> np.uint64(44)] = True
@@ -54,9 +72,9 @@ class _Terms:
 
     def keep(self, counts: np.ndarray, passages: float) -> None:
         """Search only by terms of at most a hundredth of all passages, and by the eight
-        rarest terms of every item. Words are still numbered and compared in full."""
+        rarest terms of every item and of its passages. Words are still numbered and compared in full."""
         chosen = counts <= MAX_SHARE * passages
-        for own in self.items:
+        for own in self.parts:
             different = np.unique(own)
             chosen[different[np.argsort(counts[different], kind="stable")[:8]]] = True
         self.begins[:] = False
@@ -192,7 +210,9 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     terms = _Terms([text for _, text in items])
     latent = latent_terms(docs.select("text"), terms)
-    centres = _unit(np.stack([latent[own].sum(axis=0) for own in terms.items]))
+    centres = _unit(np.stack([latent[own].sum(axis=0) for own in terms.parts]))
+    owners = terms.owners
+    step = min(1 << 12, max(1, (1 << 24) // len(centres)))  # passages compared at a time, to bound memory
     endings = [own[-max(1, len(own) // 4):].tolist() for own in terms.items]
     item_words = [own.tolist() for own in terms.items]
     kinds = "doc_id long, item_id long, cosine double, common double, answer double"
@@ -202,10 +222,14 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
             best: dict[tuple[int, int], tuple] = {}
             vectors = _unit(passages.whole(latent))
             filled = np.flatnonzero(vectors.any(axis=1))
-            for at in range(0, len(filled), 1 << 12):
-                cells = filled[at:at + (1 << 12)]
+            for at in range(0, len(filled), step):
+                cells = filled[at:at + step]
                 near = vectors[cells] @ centres.T
-                for k, item in np.argwhere(near >= MIN_COSINE).tolist():
+                closest: dict[tuple[int, int], float] = {}
+                ks, parts = np.nonzero(near >= MIN_COSINE)
+                for k, item, cosine in zip(ks.tolist(), owners[parts].tolist(), near[ks, parts].tolist()):
+                    closest[k, item] = max(closest.get((k, item), 0.0), cosine)
+                for (k, item), cosine in closest.items():
                     cell = int(cells[k])
                     row = int(np.searchsorted(passages.first, cell, side="right")) - 1
                     begin, end = int(passages.ends[row]), int(passages.ends[row + 1])
@@ -218,7 +242,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                         continue
                     answer = common_in_order(endings[item], words) / len(endings[item])
                     if answer >= MIN_ANSWER:
-                        found = (common, answer, float(near[k, item]))
+                        found = (common, answer, cosine)
                         best[row, item] = max(best.get((row, item), found), found)
             if best:
                 ids = batch.column("doc_id")
@@ -236,7 +260,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK
     the nearest passage, and the shares of the item's words (``common``) and of its ending
     (``answer``) that the document holds in order.
 
-    All documents are searched for ``block_items`` items at a time, so what tasks receive
+    All documents are searched for ``block_items`` items at a time, or fewer long ones, so what tasks receive
     does not grow with the benchmark. Items without words match nothing, nor do null or
     empty texts. Repeated rows of a document are reported as often as they occur; columns
     other than ``doc_id``, ``text`` and ``item_id`` are ignored.
@@ -244,9 +268,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, cosine double, common double, answer double")
     block: list[tuple[int, str]] = []
+    chars = 0
     rows = benchmark.where(F.regexp_like("text", F.lit(r"[A-Za-z0-9\x{80}-\x{10FFFF}]"))).select("item_id", "text")
     for item in rows.distinct().toLocalIterator():
         block.append(tuple(item))
-        if len(block) == block_items:
-            found, block = found.union(_search(docs, block)), []
+        chars += len(item.text)
+        if len(block) == block_items or chars >= BLOCK_CHARS:
+            found, block, chars = found.union(_search(docs, block)), [], 0
     return found.union(_search(docs, block)) if block else found
