@@ -78,9 +78,9 @@ def _grow_powers(size: int) -> None:
         _inverses = np.cumprod(steps, dtype=np.uint64)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of many texts, and the number of words up to each text.
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of many texts, and where each word starts and ends.
 
     ``table`` maps each of the 256 byte values to the byte that counts, or to 0 where it
     separates words. The same word gives the same hash in every process.
@@ -98,7 +98,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     _grow_powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[:len(data)], out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * _inverses[starts])
+    return mix((sums[stops] - sums[starts]) * _inverses[starts]), starts, stops
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of ``word_spans``, and the number of words up to each text."""
+    hashes, starts, _ = word_spans(data, offsets, table)
     return hashes, np.searchsorted(starts, offsets)
 
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import (chats, contamination, importance, licenses, pieces, quality_rules,
-                            repeated_passages, simhash, url_rules, warc)
+from threadlens.llm import (centroids, chats, contamination, importance, licenses, packing, phrases, pieces,
+                            quality_rules, repeated_passages, simhash, url_rules, warc)
 from threadlens.llm.batches import short_batches
 from threadlens.operators.common import materialize
 from threadlens.session import work_path
@@ -95,3 +95,34 @@ def encode_documents(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
     return rows.select("doc_id", F.size("ids").alias("n_tokens"), "ids",
                        pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("restored"))
+
+
+def word_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The word tokenizer's JSON in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens, with a checksum of each
+    piece's ids."""
+    pieces_ = packing.pack(_table(spark, base, "documents"), word_tokenizer())
+    return pieces_.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                          "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every embedding, its distance from the centroid, and how closely the
+    cluster and all clusters together lie around their centroids."""
+    assigned, summary = centroids.cluster(_table(spark, base, "embeddings"))
+    total = summary.agg(F.sum("inertia")).first()[0] or 0
+    shown = summary.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.lit(total).cast("bigint").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(shown), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, base, "documents"))
