@@ -213,7 +213,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
             parts.append(pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()), mask=part.is_null()))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return of_texts(text)
+    # Otherwise Spark would repeat the encoding inside every expression that uses its result.
+    return of_texts.asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
