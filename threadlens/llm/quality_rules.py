@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadlens.llm.batches import SPACES, each_text
-from threadlens.operators.common import bounded_broadcast, materialize
+from threadlens.llm.batches import SPACES, each_text, free_name
+from threadlens.operators.common import bounded_broadcast, materialize, within_rows
 
 SYMBOLS = b"#*$%&|<>"
 _NOT_FIRST_BYTES = bytes(range(0x80, 0xC0))
@@ -138,18 +138,22 @@ def fit_outlier_model(rows: DataFrame, support: float = 0.6, steps: int = 4,
 
     ``rows`` has ``lang``, ``source`` and the struct ``s`` of statistics; all rows count.
     ``support`` is the share of closest rows an estimate rests on. Sources with fewer than
-    ``min_rows`` rows in a language are estimated together, per language.
+    ``min_rows`` rows in a language are estimated together, per language. A null language or
+    source is a value of its own, repeated rows count each time, and an empty table gives an
+    empty model.
 
-    Nothing is gathered per group: sums and a histogram of distances are aggregated on the
-    map side, so a source that holds a third of all rows costs no single task more.
+    Nothing is gathered per group: the estimates are broadcast (if their number allows), and
+    sums and a histogram of distances are aggregated on the map side, so a source that holds
+    a third of all rows costs no single task more.
     """
     size = len(FEATURES)
     sources = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
     sources = materialize(sources.select(
         "lang", "source", F.xxhash64("lang", F.when(F.col("n") >= min_rows, F.struct("source")),
                                      F.col("n") >= min_rows).alias("pool")))
+    small = F.broadcast if within_rows(sources) else (lambda table: table)
     same = lambda a, b: a["lang"].eqNullSafe(b["lang"]) & a["source"].eqNullSafe(b["source"])
-    x = materialize(rows.join(sources, same(rows, sources))
+    x = materialize(rows.join(small(sources), same(rows, sources))
                     .select("pool", *[f.alias(f"x{i}") for i, f in enumerate(_features("s"))]))
     xs = [F.col(f"x{i}") for i in range(size)]
     quartiles = x.groupBy("pool").agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"q{i}")
@@ -162,7 +166,7 @@ def fit_outlier_model(rows: DataFrame, support: float = 0.6, steps: int = 4,
         .alias("precision"))
     for step in range(steps + 1):
         model = materialize(model)
-        away = (x.join(model, "pool")
+        away = (x.join(small(model), "pool")
                 .withColumn("bin", F.floor(16 * F.log(_distance(xs, F.col("centre"), F.col("precision")) + 1e-3))))
         bins = away.groupBy("pool", "bin").agg(F.count("*").alias("n"))
         edges = (bins.withColumn("below", F.expr("sum(n) over (partition by pool order by bin)"))
@@ -172,7 +176,7 @@ def fit_outlier_model(rows: DataFrame, support: float = 0.6, steps: int = 4,
         if step == steps:
             break
         products = [xs[i] * xs[j] for i in range(size) for j in range(i, size)]
-        sums = (away.join(edges, "pool").where("bin <= edge").groupBy("pool")
+        sums = (away.join(small(edges), "pool").where("bin <= edge").groupBy("pool")
                 .agg(F.count("*").cast("double").alias("m0"),
                      *[F.sum(c).alias(f"m{i + 1}") for i, c in enumerate([*xs, *products])]))
         moments = F.array(*[F.col(f"m{i}") for i in range(1 + size + len(products))])
@@ -186,12 +190,16 @@ def fit_outlier_model(rows: DataFrame, support: float = 0.6, steps: int = 4,
 def judge(rows: DataFrame, model: DataFrame, statistics_column: str, verdict: str,
           confidence: float = 1 - 1e-9) -> DataFrame:
     """``rows`` with the boolean column ``verdict``: passes the fixed limits and lies within
-    the distance that an ordinary document exceeds with probability ``1 - confidence``."""
+    the distance that an ordinary document exceeds with probability ``1 - confidence``. A row
+    whose language and source the model lacks is judged by the fixed limits alone. Repeated
+    rows get equal verdicts, and other columns are carried along."""
     size = len(FEATURES)
+    lang, source, estimate = (free_name(rows, name) for name in ("model_lang", "model_source", "estimate"))
     model = bounded_broadcast(model.select(
-        F.col("lang").alias("_l"), F.col("source").alias("_s"), F.struct("centre", "precision", "scale").alias("_m")))
+        F.col("lang").alias(lang), F.col("source").alias(source), F.struct("centre", "precision", "scale").alias(estimate)))
     s = F.col(statistics_column)
-    near = (_distance(_features(statistics_column), F.col("_m.centre"), F.col("_m.precision")) / F.col("_m.scale")
+    near = (_distance(_features(statistics_column), F.col(f"{estimate}.centre"), F.col(f"{estimate}.precision"))
+            / F.col(f"{estimate}.scale")
             <= _chi_square(confidence, size))
-    joined = rows.join(model, rows["lang"].eqNullSafe(F.col("_l")) & rows["source"].eqNullSafe(F.col("_s")), "left")
-    return joined.withColumn(verdict, ~base_failed(s) & F.coalesce(near, F.lit(True))).drop("_l", "_s", "_m")
+    joined = rows.join(model, rows["lang"].eqNullSafe(F.col(lang)) & rows["source"].eqNullSafe(F.col(source)), "left")
+    return joined.withColumn(verdict, ~base_failed(s) & F.coalesce(near, F.lit(True))).drop(lang, source, estimate)
