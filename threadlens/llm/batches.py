@@ -6,7 +6,8 @@ follows the slice and the longest single text, never the number of rows in a bat
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,30 @@ def short_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, BATCH_ROWS)
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+
+
+def free_memory() -> None:
+    """Return memory no longer in use to the system. Spark keeps Python workers for later
+    stages, and idle ones would hold it beside those that work."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
+def frugal(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A step over batches that frees its memory when it ends."""
+    def run(batches: Iterator) -> Iterator:
+        yield from step(batches)
+        free_memory()
+
+    return run
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column end to end, and the offset at which each row
     starts (one more than rows). A null counts as an empty text."""
-    pa.default_memory_pool().release_unused()
+    free_memory()
     column = column.cast(pa.large_binary())
     if column.null_count:
         column = column.fill_null(b"")
@@ -44,7 +65,7 @@ def each_text(column: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of every row, one after the other; a null counts as empty."""
     for text in column.cast(pa.large_binary()):
         yield text.as_py() or b""
-    pa.default_memory_pool().release_unused()  # idle workers would keep it beside the next stage's
+    free_memory()
 
 
 def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

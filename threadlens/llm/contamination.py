@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import slices, text_bytes, word_hashes
+from threadlens.llm.batches import frugal, slices, text_bytes, word_hashes
 
 STEP = 12          # words from one passage to the next; a passage has twice as many
 RANK = 96          # singular vectors
@@ -149,7 +149,7 @@ def _summed(texts: DataFrame, width: int, size: int, per_task) -> np.ndarray:
                 total += np.frombuffer(sums.as_py(), np.float32)
         yield pa.RecordBatch.from_pydict({"block": [key[0].as_py()], "sums": [total.astype(np.float32).tobytes()]})
 
-    sums = texts.mapInArrow(rows, "block long, sums binary").groupBy("block").applyInArrow(add, "block long, sums binary")
+    sums = texts.mapInArrow(frugal(rows), "block long, sums binary").groupBy("block").applyInArrow(add, "block long, sums binary")
     table = np.zeros((-(-size // _TERM_ROWS), _TERM_ROWS * width), np.float32)
     for block, data in sums.collect():  # the size of the benchmark's vocabulary, not of the corpus
         table[block] = np.frombuffer(data, np.float32)
@@ -252,7 +252,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                      *[pa.array([v[k] for v in best.values()], pa.float64()) for k in (2, 0, 1)]],
                     ["doc_id", "item_id", "cosine", "common", "answer"])
 
-    return docs.mapInArrow(of_batches, kinds)
+    return docs.mapInArrow(frugal(of_batches), kinds)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import SPACES, mix, slices, text_bytes, word_hashes
+from threadlens.llm.batches import SPACES, frugal, mix, slices, text_bytes, word_hashes
 from threadlens.operators.common import materialize
 
 BUCKETS = 10_000
@@ -58,7 +58,7 @@ def fit_log_ratios(docs: DataFrame, good: DataFrame, target_rows: int = TARGET_R
         yield pa.RecordBatch.from_pydict({"bucket": np.arange(BUCKETS), "raw": raw, "target": target})
 
     totals = (docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left").select("text", "target")
-              .mapInArrow(counts, "bucket long, raw long, target long")
+              .mapInArrow(frugal(counts), "bucket long, raw long, target long")
               .groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect())  # one row per bucket
     table = np.ones((BUCKETS, 2))
     for bucket, raw, target in totals:

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import slices, text_bytes
+from threadlens.llm.batches import frugal, slices, text_bytes
 
 GROUP = 1 << 20
 CACHED_BYTES = 10_000_000  # of words whose ids a process remembers
@@ -224,4 +224,4 @@ def pack(docs: DataFrame, model: str, end_id: int = 1, limit: int = 2048, width:
     names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     schema = (f"`{id_col}` {id_field.dataType.simpleString()}, start bigint, length bigint, ids binary, "
               "doc_tokens bigint, sequence_id bigint, offset bigint")
-    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(pieces, schema)
+    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(frugal(pieces), schema)

@@ -25,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import mix, slices, text_bytes, word_spans
+from threadlens.llm.batches import frugal, mix, slices, text_bytes, word_spans
 from threadlens.operators.common import materialize
 
 FILTER_BITS = 27
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 1_000_000
 RANGE_PAIRS = 10_000  # frequent word pairs in a range, about
 MIN_RANGES = 32
 FAN_IN = 16  # transducers united at a time
@@ -184,7 +184,7 @@ def _frequent_grams(docs: DataFrame, least: int) -> np.ndarray:
                     yield counted()
         yield counted()
 
-    grams = docs.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    grams = docs.mapInArrow(frugal(count), "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     bit = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
     set_bits = (grams.where(F.col("n") >= least)
                 .groupBy(F.shiftright(bit, 6).alias("cell"))
@@ -236,7 +236,7 @@ class Shard:
                     text = data[starts[spot]:stops[spot]].tobytes().decode()
                     self.names.append((languages[rows[spot]], text.translate(LOWER)))
                 numbers[i] = self.numbers[word]
-            words = np.full(len(hashes), -1)
+            words = np.full(len(hashes), -1, np.int32)
             words[known] = numbers[which]
             linked = follows.copy()
             linked[1:] &= _passes(self.cells, pair_hashes(hashes)) & known[1:] & known[:-1]
@@ -354,8 +354,8 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
         yield from counted()
 
     schema = "range int, counts binary"
-    shards = docs.mapInArrow(count, schema).repartition(ranges, "range").sortWithinPartitions("range")
-    return materialize(shards.mapInArrow(_sorted_union(least), schema)), ranges
+    shards = docs.mapInArrow(frugal(count), schema).repartition(ranges, "range").sortWithinPartitions("range")
+    return materialize(shards.mapInArrow(frugal(_sorted_union(least)), schema)), ranges
 
 
 def _phrases_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,9 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadlens.llm.batches import free_memory
+
 SPACE = "▁"
 CACHED_WORDS = 300_000
 CACHED_PAIRS = 400_000
+BATCH_TEXTS = 400
 BATCH_CELLS = 1 << 18  # words times length handled together
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # No piece goes on behind a space, so these parts can be encoded on their own.
@@ -206,11 +209,12 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def of_texts(texts: pa.Array) -> pa.Array:
         encoder, parts = _encoder(model), []
-        for at in range(0, len(texts), 1000):
-            part = texts[at:at + 1000]
+        for at in range(0, len(texts), BATCH_TEXTS):
+            part = texts[at:at + BATCH_TEXTS]
             ids, ends = encoder.encode(part.to_pylist())
             offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
             parts.append(pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()), mask=part.is_null()))
+        free_memory()
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     # Otherwise Spark would repeat the encoding inside every expression that uses its result.
@@ -225,8 +229,8 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("string")
     def of_ids(ids: pa.Array) -> pa.Array:
         parts, table = [], pa.array(shown, pa.large_binary())
-        for at in range(0, len(ids), 1000):
-            part = ids[at:at + 1000]
+        for at in range(0, len(ids), BATCH_TEXTS):
+            part = ids[at:at + BATCH_TEXTS]
             spelt = table.take(part.flatten())
             edges = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))])
             ends = np.frombuffer(spelt.buffers()[1], np.int64)[edges] if len(spelt) else edges.astype(np.int64)
@@ -237,6 +241,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
                 texts = pa.array([t.as_py().decode("utf-8", "replace") for t in texts], pa.large_string())
             texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
             parts.append(pc.if_else(part.is_null(), pa.scalar(None, pa.large_string()), texts).cast(pa.string()))
+        free_memory()
         return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return of_ids(ids)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadlens.llm.batches import each_text, free_name, mix, slices, text_bytes
+from threadlens.llm.batches import each_text, free_memory, free_name, frugal, mix, slices, text_bytes
 from threadlens.operators.common import materialize
 
 GRAM = 16
@@ -100,7 +100,7 @@ def _blocks(docs: DataFrame, length: int) -> DataFrame:
                      pa.array(bucket), pa.array(name)], ["doc_id", "place", "bucket", "name"])
 
     ids = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return ids.mapInArrow(of_batches, "doc_id long, place long, bucket long, name long")
+    return ids.mapInArrow(frugal(of_batches), "doc_id long, place long, bucket long, name long")
 
 
 @F.arrow_udf(T.BinaryType())
@@ -127,6 +127,7 @@ def _contents(packed: Column, blocks: Column, length: int) -> Column:
             text = unpack(data.as_py())
             contents += [text[s:s + n + length - 1] for s, n in zip(starts[at:at + count], sizes[at:at + count])]
             at += count
+        free_memory()
         fields = [flat.field("bucket"), flat.field("start"), flat.field("size"), pa.array(contents, pa.binary())]
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()),
                                         pa.StructArray.from_arrays(fields, ["bucket", "start", "size", "content"]))
@@ -164,6 +165,7 @@ def _cut(packed: Column, marks: Column, length: int) -> Column:
             else:
                 spans.append(0)
             kept.append(data.tobytes())
+        free_memory()
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(spans, pa.int64())],
                                           ["kept", "n_spans"])
 
