@@ -10,11 +10,11 @@ works on that small long-form table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.core import epoch_to_timestamp, simple_lower, strip_ws
-from threadlens.operators.common import bounded_broadcast
+from threadlens.operators.common import bounded_broadcast, materialize
 from threadlens.operators.ingest import valid_authors
 from threadlens.schemas import CATEGORY_PREFIXES, COMMUNITY_COLUMNS, NAMED_COMMUNITIES, USER_COLUMNS
 
@@ -165,9 +165,13 @@ def unique_map_keys(users: DataFrame, map_col: str) -> DataFrame:
 def feature_communities(categories: DataFrame, distinct: bool = False) -> DataFrame:
     """(prefix, community, listed) for all 20 community features: the three political
     categories plus one single-member group per named community."""
-    named = categories.sparkSession.createDataFrame(
-        [(name, name, 1) for name in NAMED_COMMUNITIES], "category string, community string, listed bigint")
-    return load_categories(categories, distinct).unionByName(named)
+    return load_categories(categories, distinct).unionByName(named_communities(categories.sparkSession))
+
+
+def named_communities(spark: SparkSession) -> DataFrame:
+    """Each named community as a group of its own, in the form of ``load_categories``."""
+    return spark.createDataFrame([(name, name, 1) for name in NAMED_COMMUNITIES],
+                                 "category string, community string, listed bigint")
 
 
 def community_totals(activity: DataFrame, authors: DataFrame, communities: DataFrame,
@@ -209,8 +213,13 @@ def user_features(authors: DataFrame, activity: DataFrame, categories: DataFrame
     """The 20 community columns per author (12 partisan, 8 named-community); 0 for no
     history. One aggregate over the long form computes all of them."""
     totals = community_totals(activity, authors, feature_communities(categories, distinct), history)
+    return community_columns_of(authors, totals, COMMUNITY_COLUMNS)
+
+
+def community_columns_of(authors: DataFrame, totals: DataFrame, columns: list[str]) -> DataFrame:
+    """``community_totals`` with one column per group and measure, 0 where there is none."""
     aggs = []
-    for col in COMMUNITY_COLUMNS:
+    for col in columns:
         prefix, rest = col.split("_subreddit_")
         kind, measure = rest.split("_")
         source = f"{kind}_{measure}"
@@ -218,4 +227,96 @@ def user_features(authors: DataFrame, activity: DataFrame, categories: DataFrame
     wide = totals.groupBy("author").agg(*aggs)
     zero = F.lit(0).cast("bigint")
     joined = authors.select("author").join(wide, "author", "left")
-    return joined.select("author", *[F.coalesce(c, zero).alias(c) for c in COMMUNITY_COLUMNS])
+    return joined.select("author", *[F.coalesce(c, zero).alias(c) for c in columns])
+
+
+# ----------------------------------------------------------------- history at a point in time
+
+SLICE_SECONDS = 30 * 86_400
+
+
+def _community_weights(categories: DataFrame) -> DataFrame:
+    """One row per community that counts towards a feature: how often each group lists it."""
+    groups = [*CATEGORY_PREFIXES.values(), *NAMED_COMMUNITIES]
+    return feature_communities(categories).groupBy("community").agg(
+        *[F.coalesce(F.sum(F.when(F.col("category") == g, F.col("listed"))), F.lit(0)).alias(f"in_{g}") for g in groups])
+
+
+def _item_measures() -> dict[str, Column]:
+    """What one history item adds to each total and community column."""
+    is_kind = {kind: (F.col("kind") == kind).cast("bigint") for kind in (POST, COMMENT)}
+    measures = {f"user_total_{kind}_count": is_kind[kind] for kind in (POST, COMMENT)}
+    for column in COMMUNITY_COLUMNS:
+        group, rest = column.split("_subreddit_")
+        kind, measure = rest.split("_")
+        value = is_kind[kind] * F.coalesce(F.col(f"in_{group}"), F.lit(0))
+        measures[column] = value * item_karma() if measure == "karma" else value
+    return measures
+
+
+def history_before_posts(authors: DataFrame, posts: DataFrame, activity: DataFrame,
+                         categories: DataFrame) -> DataFrame:
+    """The two count totals and 20 community columns of each (post, author) of ``authors``,
+    from history items created before the post; 0 where there are none.
+
+    An author's time is cut into slices. Whole slices are totalled once, with partial
+    aggregation, and a running sum over these totals gives what came before each slice.
+    Within the slice of a post, and only there, items are put in order. So the work grows
+    with items plus posts, never with their product, and an account that holds a large share
+    of all items is spread over as many tasks as it has slices.
+    """
+    measures = _item_measures()
+    names = list(measures)
+
+    def sliced(created: str) -> Column:
+        return F.floor(F.col(created) / SLICE_SECONDS).alias("slice")
+
+    wanted = materialize(authors.select("post_id", "author").distinct()
+                         .join(posts.select("post_id", F.col("created_utc").alias("at")), "post_id")
+                         .select("author", "post_id", "at", sliced("at")))
+    items = activity.select("item_id", "author", "kind", "subreddit", "score", "score_hidden", "created_utc").distinct()
+    items = (items.join(wanted.select("author").distinct(), "author", "left_semi")
+             .withColumn("community", normalized_community(F.col("subreddit")))
+             .join(bounded_broadcast(_community_weights(categories)), "community", "left")
+             .select("author", F.col("created_utc").alias("at"), sliced("created_utc"),
+                     *[value.alias(name) for name, value in measures.items()]))
+    items = materialize(items)
+
+    nothing = [F.lit(0).cast("bigint").alias(name) for name in names]
+    slices = (items.select("author", "slice", *names).unionByName(wanted.select("author", "slice", *nothing))
+              .groupBy("author", "slice").agg(*[F.sum(name).alias(name) for name in names]))
+    before = Window.partitionBy("author").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = slices.select("author", "slice", *[F.sum(name).over(before).alias(f"before_{name}") for name in names])
+
+    same_slice = items.join(wanted.select("author", "slice").distinct(), ["author", "slice"], "left_semi")
+    events = (wanted.select("author", "slice", "at", "post_id", *nothing)
+              .unionByName(same_slice.withColumn("post_id", F.lit(None).cast("string"))))
+    # At equal times posts come first, so that an item of the same moment does not count.
+    so_far = (Window.partitionBy("author", "slice").orderBy("at", F.col("post_id").isNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    within = (events.select("author", "slice", "post_id", *[F.sum(name).over(so_far).alias(name) for name in names])
+              .where(F.col("post_id").isNotNull()))
+    return within.join(earlier, ["author", "slice"]).select(
+        "post_id", "author",
+        *[(F.col(name) + F.coalesce(F.col(f"before_{name}"), F.lit(0))).alias(name) for name in names])
+
+
+# ------------------------------------------------------------------- communities' members
+
+def community_misinformation(comments: DataFrame, authors: DataFrame, activity: DataFrame,
+                             low: int = -10, high: int = 30) -> DataFrame:
+    """Per community: members who wrote labelled comments, and how many of each kind these
+    wrote anywhere (score below ``low``: misinformation, above ``high``: credible).
+
+    An author is a member wherever ``activity`` has an item of theirs. Comments are first
+    reduced to one row per author, and memberships to one row per author and community, so
+    an author with much of either adds one row per community.
+    """
+    written = (comments.where((F.col("score") < low) | (F.col("score") > high))
+               .groupBy("author").agg(F.count_if(F.col("score") < low).alias("misinformation"),
+                                      F.count_if(F.col("score") > high).alias("credible"))
+               .join(authors.select("author"), "author", "left_semi"))
+    members = activity.select("author", normalized_community(F.col("subreddit")).alias("community")).distinct()
+    return members.join(written, "author").groupBy("community").agg(
+        F.count(F.lit(1)).alias("authors"), F.sum("misinformation").alias("misinformation"),
+        F.sum("credible").alias("credible"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions import text as T
+from threadlens.functions.core import simple_lower
 from threadlens.operators.common import bounded_broadcast, materialize, within_rows
 from threadlens.operators.history import load_allowlist
 
@@ -36,6 +37,26 @@ def basic_text_columns(comments: DataFrame) -> DataFrame:
         T.char_count(body).alias("comment_char_count"))
 
 
+# A link's host is looked at without being consumed, since another link may begin in it.
+LINK_HOST = r"(?i)https?://(?=([\p{L}\p{Nd}.-]+))"
+
+
+def cited_sources(comments: DataFrame, low: int = -10, high: int = 30) -> DataFrame:
+    """Per linked web site: comments that link to it, and those of them with a score below
+    ``low`` and above ``high``. A comment counts once for a site however often it links there.
+
+    Hosts are found beside their comment; only (site, score) pairs are aggregated, partly
+    before they move, and never the texts. Letter case, outer dots and one leading ``www.``
+    do not tell sites apart."""
+    hosts = F.array_distinct(F.transform(
+        F.regexp_extract_all("body", F.lit(LINK_HOST), F.lit(1)),
+        lambda host: F.regexp_replace(F.btrim(simple_lower(host), F.lit(".")), r"^www\.", "")))
+    cited = comments.select("score", F.explode(hosts).alias("source")).where("source <> ''")
+    return cited.groupBy("source").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if(F.col("score") < low).alias("misinformation"),
+        F.count_if(F.col("score") > high).alias("credible"))
+
+
 def clean_text(comments: DataFrame) -> DataFrame:
     """Per comment: lower-cased text with link pieces removed."""
     return comments.select("comment_id", T.remove_urls(T.body_or_empty()).alias("clean_text"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators import history as ops
 from threadlens.operators import storage
+from threadlens.operators.common import materialize
 from threadlens.plans.ingest import COMMENT_TABLE_CTES, _epoch_ts, comment_table
 from threadlens.schemas import CATEGORY_PREFIXES, COMMUNITY_COLUMNS, USERS
 from threadlens.session import work_path
@@ -86,7 +87,27 @@ def partisan_features(spark: SparkSession, base: str) -> DataFrame:
 
 def subreddit_features(spark: SparkSession, base: str) -> DataFrame:
     """The 8 columns for the communities politics and news of every user."""
-    return user_features(spark, base).select("author", *COMMUNITY_COLUMNS[12:])
+    tables = ForumTables(spark, base)
+    authors = materialize(_user_authors(tables))
+    totals = ops.community_totals(tables.activity, authors, ops.named_communities(spark))
+    return ops.community_columns_of(authors, totals, COMMUNITY_COLUMNS[12:])
+
+
+def user_features_before_post(spark: SparkSession, base: str) -> DataFrame:
+    """Per post and commenting author: history counts and community features as they stood
+    when the post was created, so that a model learns nothing from later activity."""
+    tables = ForumTables(spark, base)
+    comments = materialize(comment_table(tables).select("post_id", "author"))
+    authors = comments.join(ops.user_authors(comments, tables.profiles).select("author"), "author", "left_semi")
+    return ops.history_before_posts(authors, tables.posts, tables.activity, tables.categories).select(
+        "post_id", "author", "user_total_post_count", "user_total_comment_count", *COMMUNITY_COLUMNS)
+
+
+def community_misinformation(spark: SparkSession, base: str) -> DataFrame:
+    """Per community: how much misinformation and how many credible comments its members post."""
+    tables = ForumTables(spark, base)
+    comments = materialize(comment_table(tables).select("author", "score"))
+    return ops.community_misinformation(comments, ops.user_authors(comments, tables.profiles), tables.activity)
 
 
 def unique_post_subreddits(spark: SparkSession, base: str) -> DataFrame:
@@ -244,3 +265,35 @@ counts AS (
   GROUP BY author)
 SELECT u.*, c.n_comments FROM users u JOIN counts c ON c.author = u.author
 """
+
+# Pairs each item with every later post of its author, which only a small table allows.
+USER_FEATURES_BEFORE_POST_SQL = f"""WITH {USER_CTES},
+pairs AS (
+  SELECT DISTINCT c.post_id, c.author, p.created_utc AS at
+  FROM comments c JOIN posts p ON p.post_id = c.post_id WHERE c.author IN (SELECT name FROM profiles)),
+earlier AS (
+  SELECT p.post_id, i.author, i.kind, lower(trim(i.subreddit)) AS community,
+         CASE WHEN i.kind = 'comment' AND i.score_hidden THEN 0 ELSE i.score END AS karma
+  FROM pairs p JOIN items i ON i.author = p.author AND i.created_utc < p.at),
+counts AS (
+  SELECT post_id, author, count(*) FILTER (WHERE kind = 'post') AS posts,
+         count(*) FILTER (WHERE kind = 'comment') AS comments FROM earlier GROUP BY post_id, author),
+before AS (
+  SELECT e.post_id, e.author, g.category, e.kind, sum(g.listed) AS n, sum(g.listed * e.karma) AS karma
+  FROM earlier e JOIN feature_groups g ON g.community = e.community GROUP BY ALL)
+SELECT p.post_id, p.author, coalesce(any_value(c.posts), 0)::BIGINT AS user_total_post_count,
+       coalesce(any_value(c.comments), 0)::BIGINT AS user_total_comment_count,
+  {_feature_select()}
+FROM pairs p LEFT JOIN counts c ON c.post_id = p.post_id AND c.author = p.author
+LEFT JOIN before b ON b.post_id = p.post_id AND b.author = p.author
+GROUP BY p.post_id, p.author
+"""
+
+COMMUNITY_MISINFORMATION_SQL = f"""WITH {USER_CTES},
+written AS (
+  SELECT author, count(*) FILTER (WHERE score < -10) AS bad, count(*) FILTER (WHERE score > 30) AS good
+  FROM comments WHERE (score < -10 OR score > 30) AND author IN (SELECT author FROM users) GROUP BY author),
+members AS (SELECT DISTINCT author, lower(trim(subreddit)) AS community FROM activity)
+SELECT community, count(*) AS authors, sum(bad)::BIGINT AS misinformation, sum(good)::BIGINT AS credible
+FROM members JOIN written USING (author) GROUP BY community
+"""

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import ingest as ops
 from threadlens.operators import storage
+from threadlens.operators import text as text_ops
+from threadlens.operators.common import materialize
 from threadlens.schemas import COMMENTS
 from threadlens.session import work_path
-from threadlens.sources import ForumTables
+from threadlens.sources import ForumTables, replies
 
 
 def comment_table(tables: ForumTables) -> DataFrame:
@@ -111,6 +113,22 @@ def scan_live_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return ops.live_snapshot(tables.live_comments, tables.comment_ids)
 
 
+def import_archive_replies(spark: SparkSession, base: str) -> DataFrame:
+    """Turn saved JSON replies into archived comment copies. Writes them in the form of the
+    archive table, and unusable replies and comments with their reason, to the shared folder."""
+    parsed = materialize(replies.parse_replies(ForumTables(spark, base).archive_replies))
+    folder = work_path(spark, "archive_replies", unique=True)
+    storage.write_table(replies.archived_copies(parsed), f"{folder}/archive_comments.parquet")
+    storage.write_table(replies.rejects(parsed), f"{folder}/rejects.parquet")
+    return parsed.where("reason is null").select("reply_id", *replies.COMMENT_FIELDS, "retrieved_utc")
+
+
+def cited_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Web sites that comments link to, and how many misinformation and credible comments
+    cite each."""
+    return text_ops.cited_sources(comment_table(ForumTables(spark, base)))
+
+
 def archive_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per post: listed comment ids and how many have no archived copy."""
     tables = ForumTables(spark, base)
@@ -226,6 +244,27 @@ SCAN_LIVE_SNAPSHOTS_SQL = """
 SELECT * FROM live_comments WHERE id IN (SELECT id FROM comment_ids)
 """
 
+IMPORT_ARCHIVE_REPLIES_SQL = """
+WITH listed AS (
+  SELECT reply_id, retrieved_utc, unnest(json_extract(reply, '$.data[*]')) AS o
+  FROM archive_replies WHERE json_valid(reply)),
+objects AS (
+  SELECT reply_id, o->>'$.id' AS id, o->>'$.link_id' AS link_id, o->>'$.author' AS author,
+         o->>'$.body' AS body, retrieved_utc FROM listed)
+SELECT * FROM objects WHERE id IS NOT NULL AND link_id IS NOT NULL
+"""
+
+CITED_SOURCES_SQL = f"""WITH {COMMENT_TABLE_CTES},
+links AS (
+  SELECT comment_id, score, unnest(regexp_extract_all(body, '(?i)https?://([\\pL\\p{{Nd}}.-]+)', 1)) AS host
+  FROM comments),
+named AS (
+  SELECT DISTINCT comment_id, score, regexp_replace(trim(lower(host), '.'), '^www[.]', '') AS source FROM links)
+SELECT source, count(*) AS comments, count(*) FILTER (WHERE score < -10) AS misinformation,
+       count(*) FILTER (WHERE score > 30) AS credible
+FROM named WHERE source <> '' GROUP BY source
+"""
+
 ARCHIVE_COVERAGE_SQL = """
 WITH listed AS (SELECT DISTINCT post_id, id FROM comment_ids)
 SELECT post_id, count(*) AS listed,

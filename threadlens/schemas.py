@@ -23,6 +23,7 @@ RAW = {
     "comment_ids": _struct(("post_id", S), ("id", S)),
     "archive_comments": _struct(("id", S), ("link_id", S), ("author", S), ("body", S),
                                 ("retrieved_utc", L)),
+    "archive_replies": _struct(("reply_id", S), ("retrieved_utc", L), ("reply", S)),
     "live_comments": _struct(("id", S), ("body", S), ("edited", S), ("gilded", L), ("score", L),
                              ("score_hidden", B), ("parent_id", S), ("created_utc", D)),
     "profiles": _struct(("name", S), ("comment_karma", L), ("link_karma", L),

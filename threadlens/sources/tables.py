@@ -54,6 +54,10 @@ class ForumTables:
     def archive_comments(self) -> DataFrame:
         return self.table("archive_comments")
 
+    @cached_property
+    def archive_replies(self) -> DataFrame:
+        return self.table("archive_replies")
+
     @cached_property
     def live_comments(self) -> DataFrame:
         return self.table("live_comments")
