@@ -54,15 +54,28 @@ def feature_matrix(dataset: DataFrame, low: int = -10, high: int = 30,
                    features: list[str] | None = None) -> DataFrame:
     """Labelled rows: ids, the model features as doubles (booleans 1/0, a NULL email flag
     0) and the label. ``score`` is never a feature."""
-    features = features or MODEL_FEATURES
     labelled = weak_labels(dataset, low, high)
+    return labelled.select(*ID_COLUMNS, *feature_columns(features), F.col(LABEL).cast("int").alias(LABEL))
+
+
+def unlabelled_matrix(dataset: DataFrame, low: int = -10, high: int = 30,
+                      features: list[str] | None = None) -> DataFrame:
+    """Ids and model features of the rows that ``feature_matrix`` leaves out: those with a
+    hidden score or one from ``low`` to ``high``."""
+    unlabelled = dataset.where(F.coalesce(F.col("score").between(low, high), F.lit(True)))
+    return unlabelled.select(*ID_COLUMNS, *feature_columns(features))
+
+
+def feature_columns(features: list[str] | None = None) -> list[Column]:
+    """The model features as doubles (booleans 1/0, a NULL email flag 0)."""
+    features = features or MODEL_FEATURES
     cols = []
     for name in features:
         value = F.col(name).cast("double")
         if name == "user_email_verified":
             value = F.coalesce(value, F.lit(0.0))
         cols.append(value.alias(name))
-    return labelled.select(*ID_COLUMNS, *cols, F.col(LABEL).cast("int").alias(LABEL))
+    return cols
 
 
 def check_features(matrix: DataFrame, features: list[str] | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from threadlens.functions import text as T
 from threadlens.functions.core import simple_lower
 from threadlens.operators.common import bounded_broadcast, materialize, within_rows
 from threadlens.operators.history import load_allowlist
+from threadlens.schemas import RAW
 
 def basic_text_columns(comments: DataFrame) -> DataFrame:
     """Per comment: link count, citation, user mention and character count."""
@@ -113,13 +114,21 @@ def _tokens_in_context(comments: DataFrame, carry: list[str]) -> DataFrame:
         F.when(F.col("pos") >= 2, F.element_at("w", F.col("pos") - 1)).alias("prev2"))
 
 
-def word_features(comments: DataFrame, word_list: DataFrame, lexicon: DataFrame,
-                  profane_terms: DataFrame, allowlist: DataFrame,
+def word_features(comments: DataFrame, word_list: DataFrame | None = None, lexicon: DataFrame | None = None,
+                  profane_terms: DataFrame | None = None, allowlist: DataFrame | None = None,
                   carry: list[str] | None = None) -> DataFrame:
     """Per comment: polarity, subjectivity, profanity, spelling-error count and the
     ordered list of misspelled words (repeats kept). ``carry`` names per-comment columns
-    passed through unchanged."""
+    passed through unchanged. A word table left out counts as empty; without a dictionary no
+    word is looked up for spelling, and what the result says of it means nothing.
+
+    ``comments`` is read twice, so it should be a stored table."""
     carry = carry or []
+    spelled = word_list is not None
+    word_list, lexicon, profane_terms, allowlist = (
+        comments.sparkSession.createDataFrame([], RAW[name]) if table is None else table
+        for name, table in (("word_list", word_list), ("lexicon", lexicon), ("profane_terms", profane_terms),
+                            ("allowlist", allowlist)))
     # The word table is built once (it feeds three joins) and broadcast after its row
     # count is checked; the modifier tables are subsets of it.
     words = materialize(word_table(word_list, lexicon, profane_terms))
@@ -133,7 +142,8 @@ def word_features(comments: DataFrame, word_list: DataFrame, lexicon: DataFrame,
     m2 = hint(modifiers.select(F.col("word").alias("prev2"), F.col("negator").alias("p2_neg")))
     spoken = comments.select(F.explode(T.words(T.body_or_empty())).alias("word")).distinct()
     unknown = spoken.join(words.where("in_dict"), "word", "left_anti")
-    excused = materialize(excused_words(unknown, allowlist).withColumn("excused", F.lit(True)))
+    excused = excused_words(unknown, allowlist) if spelled else words.select("word").limit(0)
+    excused = materialize(excused.withColumn("excused", F.lit(True)))
     tokens = (_tokens_in_context(comments, carry)
               .join(info, "word", "left")
               .join(bounded_broadcast(excused), "word", "left")

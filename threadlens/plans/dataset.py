@@ -8,6 +8,9 @@ a user row. The single-purpose jobs below reuse the same steps.
 
 from __future__ import annotations
 
+import hashlib
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +27,9 @@ from threadlens.plans.history import USER_FEATURES_CTE, USER_PART, user_table
 from threadlens.plans.ingest import COMMENT_TABLE_CTES, comment_table
 from threadlens.plans.text import TEXT_PART, text_table
 from threadlens.plans.threads import TREE_PART
-from threadlens.schemas import COMMENT_COLUMNS, DATASET_COLUMNS, NETWORK_COLUMNS, TEXT_COLUMNS
-from threadlens.session import work_path
+from threadlens.schemas import (COMMENT_COLUMNS, COMMENTS, DATASET, DATASET_COLUMNS, NETWORK_COLUMNS, RAW, TEXT_COLUMNS,
+                                USERS)
+from threadlens.session import folder_state, path_exists, qualified_path, subfolders, work_path
 from threadlens.sources import ForumTables
 
 
@@ -71,20 +75,62 @@ def assemble(spark: SparkSession, base: str, strict: bool = True) -> Assembly:
     return Assembly(tables, comments, users, top, comment_feats, user_feats, ages, report, dataset)
 
 
-def dataset_table(spark: SparkSession, base: str) -> DataFrame:
-    """The 59-column dataset, written partitioned by post to the shared folder and read
-    back (so every later job starts from files, not from the assembly plan)."""
+def _store_home(spark: SparkSession, base: str) -> str:
+    return work_path(spark, "datasets", hashlib.md5(qualified_path(spark, base).encode()).hexdigest()[:16])
+
+
+def _input_state(spark: SparkSession, base: str) -> str:
+    states = [folder_state(spark, f"{base.rstrip('/')}/{name}.parquet") for name in RAW if name != "archive_replies"]
+    return hashlib.md5("|".join(states).encode()).hexdigest()[:16]
+
+
+def _stored(spark: SparkSession, base: str, state: str = "") -> str | None:
+    """Folder of the newest complete build from the tables at ``base``, if there is one;
+    given their ``state``, only of one built from them as they are now."""
+    home = _store_home(spark, base)
+    builds = [f"{home}/{name}" for name in subfolders(spark, home) if name.endswith(state)]
+    return next((path for path in reversed(builds) if path_exists(spark, f"{path}/users/_SUCCESS")), None)
+
+
+def build_dataset(spark: SparkSession, base: str) -> DataFrame:
+    """The 59-column feature dataset. It is stored partitioned by post, with the comment and
+    user tables it was made from, and read back."""
+    state = _input_state(spark, base)
     built = assemble(spark, base)
-    path = work_path(spark, "dataset", unique=True)
-    storage.write_partitioned(built.dataset, path)
-    written = storage.read_with_schema(spark, path, built.dataset.schema)
+    path = f"{_store_home(spark, base)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{state}"
+    storage.write_partitioned(built.comments, f"{path}/comments")
+    storage.write_partitioned(built.dataset, f"{path}/dataset")
+    storage.write_table(built.users, f"{path}/users")  # last: its mark of success stands for all three
+    written = storage.read_with_schema(spark, f"{path}/dataset", DATASET)
     storage.assert_unique(written, "comment_id", "dataset")
     return written
 
 
-def build_dataset(spark: SparkSession, base: str) -> DataFrame:
-    """The 59-column feature dataset, written partitioned by post and read back."""
-    return dataset_table(spark, base)
+def dataset_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored dataset of the tables at ``base``; built first if there is none, or if the
+    tables have changed since."""
+    path = _stored(spark, base, _input_state(spark, base))
+    return storage.read_with_schema(spark, f"{path}/dataset", DATASET) if path else build_dataset(spark, base)
+
+
+def stored_posts(spark: SparkSession, base: str, chosen: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Dataset rows, comments and user rows of the chosen posts (``post_id``), as last stored,
+    whatever has happened to the raw tables since. Only the partitions of these posts are
+    read. Ids match exactly; repeated and unknown ones change nothing."""
+    path = _stored(spark, base)
+    if path is None:
+        build_dataset(spark, base)
+        path = _stored(spark, base)
+    dataset, comments = (storage.load_post_rows(storage.read_with_schema(spark, f"{path}/{name}", schema), chosen)
+                         for name, schema in (("dataset", DATASET), ("comments", COMMENTS)))
+    users = storage.read_with_schema(spark, f"{path}/users", USERS).join(comments.select("author"), "author", "left_semi")
+    return dataset.select(*DATASET_COLUMNS), comments.select(*COMMENT_COLUMNS), users
+
+
+def load_stored_posts(spark: SparkSession, base: str, before_utc: float = 1561939200.0) -> DataFrame:
+    """The stored dataset rows of posts created before a time (by default July 2019)."""
+    chosen = ForumTables(spark, base).posts.where(F.col("created_utc") < F.lit(before_utc))
+    return stored_posts(spark, base, chosen)[0]
 
 
 def check_merge(spark: SparkSession, base: str) -> DataFrame:
@@ -279,3 +325,7 @@ SELECT c.post_id, count(*) AS comments,
 FROM comments c LEFT JOIN per_data d ON d.post_id = c.post_id
 GROUP BY c.post_id
 """
+
+LOAD_STORED_POSTS_SQL = f"""{BUILD_DATASET_SQL}
+WHERE post_id IN (SELECT post_id FROM posts WHERE created_utc < 1561939200)
+"""

@@ -21,8 +21,8 @@ from threadlens.models import classifiers as clf
 from threadlens.models import projections as proj
 from threadlens.models import tuning
 from threadlens.models.prepare import (LABEL, TRAIN, check_features, feature_matrix as to_matrix,
-                                       long_form, scaling_stats, standardize as add_z, with_split,
-                                       z_columns)
+                                       long_form, scaling_stats, standardize as add_z, unlabelled_matrix,
+                                       with_split, z_columns)
 from threadlens.operators import evaluation as ev
 from threadlens.operators.common import materialize
 from threadlens.plans.dataset import DATASET_CTES, dataset_table
@@ -104,11 +104,30 @@ def train_kernel_svm(spark: SparkSession, base: str) -> DataFrame:
 def predict_saved_model(spark: SparkSession, base: str, name: str = clf.RANDOM_FOREST) -> DataFrame:
     """Predictions of the pipeline saved by training on the same inputs (trained and
     saved first when no saved model exists)."""
-    rows = labelled(spark, base)
+    return clf.predict(_saved(spark, base, name), labelled(spark, base), name)
+
+
+def _saved(spark: SparkSession, base: str, name: str) -> PipelineModel:
     path = model_path(spark, base, name)
     if not path_exists(spark, path):
-        _train(spark, base, name, rows)
-    return clf.predict(PipelineModel.load(path), rows, name)
+        _train(spark, base, name)
+    return PipelineModel.load(path)
+
+
+def score_unlabelled_comments(spark: SparkSession, base: str, name: str = clf.BOOSTED_TREES) -> DataFrame:
+    """Class and probability, by the saved model, of the comments whose votes give no label.
+    The scored comments are written to the shared folder and read back."""
+    rows = check_features(materialize(unlabelled_matrix(dataset_table(spark, base))))
+    path = work_path(spark, "scored_comments", unique=True)
+    clf.score(_saved(spark, base, name), rows).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def review_queue(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """For every post, the ``k`` unlabelled comments most likely to be misinformation."""
+    listed = ev.top_per_post(score_unlabelled_comments(spark, base), k)
+    texts = dataset_table(spark, base).select("comment_id", "author", "body")
+    return listed.join(texts, "comment_id").select("post_id", "rank", "comment_id", "probability", "author", "body")
 
 
 def credibility_models(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.functions.text import URL_PATTERN
 from threadlens.operators import text as ops
+from threadlens.operators.common import materialize
 from threadlens.operators.ingest import top_level_comments
 from threadlens.plans.ingest import COMMENT_TABLE_CTES, comment_table
 from threadlens.sources import ForumTables
@@ -17,16 +18,15 @@ def text_table(tables: ForumTables, comments: DataFrame) -> DataFrame:
                              tables.allowlist)
 
 
-def _word_features(spark: SparkSession, base: str) -> DataFrame:
-    tables = ForumTables(spark, base)
-    return ops.word_features(comment_table(tables), tables.word_list, tables.lexicon,
-                             tables.profane_terms, tables.allowlist)
+def _bodies(tables: ForumTables) -> DataFrame:
+    """The comments' texts, reconciled once for all that read them."""
+    return materialize(comment_table(tables).select("comment_id", "body"))
 
 
 def text_features(spark: SparkSession, base: str) -> DataFrame:
     """The nine text columns of every top-level comment."""
     tables = ForumTables(spark, base)
-    return text_table(tables, top_level_comments(comment_table(tables)))
+    return text_table(tables, materialize(top_level_comments(comment_table(tables)).select("comment_id", "body")))
 
 
 def _basic(spark: SparkSession, base: str, column: str) -> DataFrame:
@@ -65,19 +65,23 @@ def word_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 def spelling_errors(spark: SparkSession, base: str) -> DataFrame:
     """Per comment: misspelled words, counted with repeats and listed in order."""
-    return _word_features(spark, base).select("comment_id", "comment_spelling_error_count",
-                                              "meta_comment_spelling_errors")
+    tables = ForumTables(spark, base)
+    found = ops.word_features(_bodies(tables), word_list=tables.word_list, allowlist=tables.allowlist)
+    return found.select("comment_id", "comment_spelling_error_count", "meta_comment_spelling_errors")
 
 
 def sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Per comment: lexicon polarity and subjectivity."""
-    return _word_features(spark, base).select("comment_id", "comment_text_polarity",
-                                              "comment_text_subjectivity")
+    tables = ForumTables(spark, base)
+    found = ops.word_features(_bodies(tables), lexicon=tables.lexicon)
+    return found.select("comment_id", "comment_text_polarity", "comment_text_subjectivity")
 
 
 def profanity(spark: SparkSession, base: str) -> DataFrame:
     """Per comment: 1 when it contains an offensive word, else 0."""
-    return _word_features(spark, base).select("comment_id", "comment_text_profanity")
+    tables = ForumTables(spark, base)
+    found = ops.word_features(_bodies(tables), profane_terms=tables.profane_terms)
+    return found.select("comment_id", "comment_text_profanity")
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

@@ -6,7 +6,7 @@ source file fails loudly instead of silently retyping a column.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
                                MapType, StringType, StructField, StructType,
                                TimestampNTZType)
 
@@ -58,6 +58,11 @@ USERS = _struct(("author", S), ("subreddit_comment_count", COUNT_MAP),
                 ("user_total_comment_karma", L), ("user_total_post_count", L),
                 ("user_total_post_karma", L))
 
+_FEATURE_TYPES = {"comment_text_polarity": D, "comment_text_subjectivity": D, "comment_text_profanity": I,
+                  "comment_has_citation": B, "comment_has_user_ref": B,
+                  "meta_comment_spelling_errors": ArrayType(S), "post_comment_timedelta_seconds": D,
+                  "user_account_age_seconds": D}
+
 PREDICTIONS = _struct(("model", S), ("split", S), ("comment_id", S), ("label", I),
                       ("prediction", I), ("probability", D))
 
@@ -96,5 +101,8 @@ DATASET_COLUMNS = (COMMENT_COLUMNS + USER_COLUMNS[1:] + NETWORK_COLUMNS + TEXT_C
                    + ["post_comment_timedelta_seconds", "user_account_age_seconds"]
                    + COMMUNITY_COLUMNS)
 
+_KNOWN = {f.name: f.dataType for f in [*COMMENTS.fields, *USERS.fields]} | _FEATURE_TYPES
+DATASET = _struct(*[(name, _KNOWN.get(name, L)) for name in DATASET_COLUMNS])
+
 assert len(MODEL_FEATURES) == 42
 assert len(DATASET_COLUMNS) == 59

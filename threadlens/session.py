@@ -93,6 +93,26 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return str(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString())
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """Size, number of files and time of change of a file or folder; another text once its
+    content has changed. Empty if there is none."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return ""
+    content = fs.getContentSummary(hpath)
+    return f"{content.getLength()}-{content.getFileCount()}-{fs.getFileStatus(hpath).getModificationTime()}"
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, in ascending order; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
