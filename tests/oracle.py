@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["posts", "comment_ids", "archive_comments", "archive_replies", "live_comments", "profiles", "activity",
+TABLES = ["posts", "comment_ids", "archive_comments", "archive_replies", "live_rechecks", "live_comments", "profiles", "activity",
           "categories", "allowlist", "word_list", "lexicon", "profane_terms"]
 
 

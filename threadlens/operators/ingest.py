@@ -154,6 +154,23 @@ def submitter_flag(comment_author: Column, post_author: Column) -> Column:
     return F.coalesce(same & valid, F.lit(False))
 
 
+def refresh_comments(comments: DataFrame, rechecks: DataFrame) -> DataFrame:
+    """The comment table with votes, awards, edit state and moderation flags from the newest
+    later look at each comment (by time, then ``recheck_id``). Text, author, parent and
+    creation time stay as stored, so removed text survives. Comments without a look do not
+    change, and looks at comments that are not in the table add none."""
+    state = F.struct(
+        masked_score(F.col("score"), F.col("score_hidden")).alias("score"), F.col("gilded").alias("golds"),
+        edited_flag(F.col("edited")).alias("edited"), removed_flag(F.col("body")).alias("comment_removed_by_mods"),
+        deleted_flag(F.col("body")).alias("comment_deleted"))
+    newest = rechecks.groupBy(F.col("id").alias("comment_id")).agg(
+        F.max_by(state, F.struct("retrieved_utc", "recheck_id")).alias("look"))
+    changed = newest.schema["look"].dataType.fieldNames()
+    return comments.join(newest, "comment_id", "left").select(*[
+        F.when(F.col("look").isNotNull(), F.col(f"look.{c}")).otherwise(F.col(c)).alias(c) if c in changed else F.col(c)
+        for c in COMMENT_COLUMNS])
+
+
 def attach_submitter(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Add ``is_submitter`` by a left join to the post's author (posts are unique)."""
     post_authors = posts.select("post_id", F.col("author").alias("post_author"))

@@ -28,6 +28,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.operators.common import BROADCAST_ROW_LIMIT
+from threadlens.operators.evaluation import ordered_running_sum
 from threadlens.operators.ingest import top_level_mask
 from threadlens.session import checkpoint_dir
 
@@ -40,16 +42,17 @@ def _parent_key(parent_id: str = "parent_id"):
     return F.when(c.startswith("t1_"), F.substring(c, 4, 1 << 30)).otherwise(c)
 
 
-def tree_nodes(comments: DataFrame) -> DataFrame:
+def tree_nodes(comments: DataFrame, *carry: str) -> DataFrame:
     """One row per comment: ids, author, whether it is top-level and, for a reply, the id
-    of its parent when that parent is a comment of the same post (else NULL)."""
-    base = comments.select("comment_id", "post_id", "author", top_level_mask().alias("is_top"),
+    of its parent when that parent is a comment of the same post (else NULL). ``carry`` names
+    further columns to keep."""
+    base = comments.select("comment_id", "post_id", "author", *carry, top_level_mask().alias("is_top"),
                            _parent_key().alias("parent_key"))
     present = comments.select(F.col("comment_id").alias("parent_key"), "post_id",
                               F.lit(True).alias("parent_present"))
     linked = base.join(present, ["parent_key", "post_id"], "left")
     parent = F.when(~F.col("is_top") & F.col("parent_present").isNotNull(), F.col("parent_key"))
-    return linked.select("comment_id", "post_id", "author", "is_top", parent.alias("parent_comment_id"))
+    return linked.select("comment_id", "post_id", "author", *carry, "is_top", parent.alias("parent_comment_id"))
 
 
 def replies_to(nodes: DataFrame) -> DataFrame:
@@ -73,6 +76,11 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _few(active: DataFrame, rows: int) -> DataFrame:
+    """The rows to follow, broadcast while they are few: all others then stay where they are."""
+    return F.broadcast(active) if rows <= BROADCAST_ROW_LIMIT // 10 else active
+
+
 def resolve_roots(nodes: DataFrame) -> DataFrame:
     """Root and depth of every comment by pointer doubling.
 
@@ -166,6 +174,32 @@ def ancestor_pairs(nodes: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("bigint").alias("distance"))
 
 
+def threads_below(comments: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Every comment below each chosen one (``comment_id``), with its ``distance`` and its
+    ``position`` in reading order: a comment's replies follow it before its next sibling, and
+    siblings go by time, then id.
+
+    The search starts from the chosen comments and takes all their replies in each round, so
+    other threads are only looked at, never followed. A comment's place is the path that leads
+    to it, and sorting the paths gives the reading order; the sort is spread over all tasks
+    even for a single huge thread. A chosen comment in a cycle of parents is not below itself.
+    """
+    step = F.struct(F.col("comment_created_utc").alias("at"), F.col("comment_id").alias("id"))
+    nodes = tree_nodes(comments, "comment_created_utc").where(F.col("parent_comment_id").isNotNull())
+    replies = _cut(nodes.select(F.col("parent_comment_id").alias("parent"), F.col("comment_id").alias("reply"), step.alias("step")))
+    frontier = (comments.select("comment_id").join(chosen.select("comment_id").distinct(), "comment_id", "left_semi")
+                .select(F.col("comment_id").alias("chosen_id"), "comment_id", F.lit(0).cast("bigint").alias("distance"),
+                        F.array().cast("array<struct<at: timestamp_ntz, id: string>>").alias("path")))
+    levels = [_cut(frontier)]
+    while rows := levels[-1].count():
+        levels.append(_cut(
+            _few(levels[-1], rows).join(replies, F.col("comment_id") == F.col("parent")).where(F.col("reply") != F.col("chosen_id"))
+            .select("chosen_id", F.col("reply").alias("comment_id"), F.col("distance") + 1, F.concat("path", F.array("step")))
+            .toDF("chosen_id", "comment_id", "distance", "path")))
+    placed = ordered_running_sum(_union(levels).where("distance > 0"), ["chosen_id"], [F.col("path")], F.lit(0), "position")
+    return placed.select("chosen_id", "comment_id", "distance", "position")
+
+
 def thread_stats(roots: DataFrame) -> DataFrame:
     """Per root: direct replies, deepest level, thread size (root excluded) and replies
     written by the root's own author. A hash aggregate with partial aggregation, so a

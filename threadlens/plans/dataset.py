@@ -27,7 +27,7 @@ from threadlens.plans.history import USER_FEATURES_CTE, USER_PART, user_table
 from threadlens.plans.ingest import COMMENT_TABLE_CTES, comment_table
 from threadlens.plans.text import TEXT_PART, text_table
 from threadlens.plans.threads import TREE_PART
-from threadlens.schemas import (COMMENT_COLUMNS, COMMENTS, DATASET, DATASET_COLUMNS, NETWORK_COLUMNS, RAW, TEXT_COLUMNS,
+from threadlens.schemas import (COMMENT_COLUMNS, COMMENTS, DATASET, DATASET_COLUMNS, NETWORK_COLUMNS, TEXT_COLUMNS,
                                 USERS)
 from threadlens.session import folder_state, path_exists, qualified_path, subfolders, work_path
 from threadlens.sources import ForumTables
@@ -75,12 +75,16 @@ def assemble(spark: SparkSession, base: str, strict: bool = True) -> Assembly:
     return Assembly(tables, comments, users, top, comment_feats, user_feats, ages, report, dataset)
 
 
+INPUTS = ["posts", "comment_ids", "archive_comments", "live_comments", "profiles", "activity", "categories",
+          "allowlist", "word_list", "lexicon", "profane_terms"]
+
+
 def _store_home(spark: SparkSession, base: str) -> str:
     return work_path(spark, "datasets", hashlib.md5(qualified_path(spark, base).encode()).hexdigest()[:16])
 
 
 def _input_state(spark: SparkSession, base: str) -> str:
-    states = [folder_state(spark, f"{base.rstrip('/')}/{name}.parquet") for name in RAW if name != "archive_replies"]
+    states = [folder_state(spark, f"{base.rstrip('/')}/{name}.parquet") for name in INPUTS]
     return hashlib.md5("|".join(states).encode()).hexdigest()[:16]
 
 

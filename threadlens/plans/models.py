@@ -23,11 +23,14 @@ from threadlens.models import tuning
 from threadlens.models.prepare import (LABEL, TRAIN, check_features, feature_matrix as to_matrix,
                                        long_form, scaling_stats, standardize as add_z, unlabelled_matrix,
                                        with_split, z_columns)
+from threadlens.models.profanity import fit_profanity, predict_profanity, rated_rows
 from threadlens.operators import evaluation as ev
 from threadlens.operators.common import materialize
 from threadlens.plans.dataset import DATASET_CTES, dataset_table
+from threadlens.plans.ingest import comment_table
 from threadlens.schemas import MODEL_FEATURES
 from threadlens.session import path_exists, qualified_path, work_path
+from threadlens.sources import ForumTables
 
 
 def labelled(spark: SparkSession, base: str, dataset: DataFrame | None = None) -> DataFrame:
@@ -130,6 +133,19 @@ def review_queue(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return listed.join(texts, "comment_id").select("post_id", "rank", "comment_id", "probability", "author", "body")
 
 
+def learned_profanity(spark: SparkSession, base: str) -> DataFrame:
+    """Learn from rated texts what makes a text offensive, save the model, and apply it to
+    the rated texts and to every comment."""
+    tables = ForumTables(spark, base)
+    rated = materialize(rated_rows(tables.rated_texts))
+    path = model_path(spark, base, "profanity")
+    fit_profanity(rated.where(F.col("split") == TRAIN)).write().overwrite().save(path)
+    comments = comment_table(tables).select(F.col("comment_id").alias("id"), "body", F.lit(None).cast("string").alias("split"),
+                                            F.lit(None).cast("int").alias("label"))
+    texts = rated.withColumn("source", F.lit("rated")).unionByName(comments.withColumn("source", F.lit("comment")))
+    return predict_profanity(PipelineModel.load(path), texts).select("source", "id", "split", "label", "prediction")
+
+
 def credibility_models(spark: SparkSession, base: str) -> DataFrame:
     """Train the three classifiers on the train rows, save them, predict every labelled
     comment, and write predictions, confusion matrices and error rates."""

@@ -34,6 +34,14 @@ def thread_descendants(spark: SparkSession, base: str) -> DataFrame:
     return ops.ancestor_pairs(nodes)
 
 
+def read_threads(spark: SparkSession, base: str) -> DataFrame:
+    """The discussion below every comment that moderators removed, in reading order."""
+    comments = materialize(comment_table(ForumTables(spark, base)))
+    below = ops.threads_below(comments, comments.where("comment_removed_by_mods"))
+    return below.join(comments.select("comment_id", "author", "body"), "comment_id").select(
+        "chosen_id", "comment_id", "distance", "position", "author", "body")
+
+
 def network_features(spark: SparkSession, base: str) -> DataFrame:
     """The six reply-network columns of every top-level comment."""
     comments, nodes = _nodes(spark, base)
@@ -157,3 +165,20 @@ AUTHOR_THREAD_COUNT_SQL = (f"WITH {TREE_CTES} "
 AUTHOR_TOP_LEVEL_COUNT_SQL = f"WITH {TREE_CTES} SELECT * FROM author_counts"
 AUTHOR_TOTAL_COUNT_SQL = (f"WITH {TREE_CTES} "
                           "SELECT post_id, author, network_user_total_comment_count FROM author_counts")
+
+READ_THREADS_SQL = f"""WITH {TREE_CTES},
+steps AS (
+  SELECT e.comment_id, e.post_id, e.parent_comment_id, {{'at': c.comment_created_utc, 'id': c.comment_id}} AS step
+  FROM edges e JOIN comments c ON c.comment_id = e.comment_id),
+down AS (
+  WITH RECURSIVE d(chosen_id, comment_id, distance, path) AS (
+    SELECT c.comment_id, s.comment_id, 1, [s.step]
+    FROM comments c JOIN steps s ON s.parent_comment_id = c.comment_id WHERE c.comment_removed_by_mods
+    UNION ALL
+    SELECT d.chosen_id, s.comment_id, d.distance + 1, list_append(d.path, s.step)
+    FROM d JOIN steps s ON s.parent_comment_id = d.comment_id WHERE s.comment_id <> d.chosen_id)
+  SELECT * FROM d WHERE comment_id <> chosen_id)
+SELECT d.chosen_id, d.comment_id, d.distance::BIGINT AS distance,
+       row_number() OVER (PARTITION BY d.chosen_id ORDER BY d.path) AS position, c.author, c.body
+FROM down d JOIN comments c ON c.comment_id = d.comment_id
+"""

@@ -26,6 +26,9 @@ RAW = {
     "archive_replies": _struct(("reply_id", S), ("retrieved_utc", L), ("reply", S)),
     "live_comments": _struct(("id", S), ("body", S), ("edited", S), ("gilded", L), ("score", L),
                              ("score_hidden", B), ("parent_id", S), ("created_utc", D)),
+    "live_rechecks": _struct(("recheck_id", L), ("id", S), ("retrieved_utc", L), ("body", S), ("edited", S),
+                             ("gilded", L), ("score", L), ("score_hidden", B)),
+    "rated_texts": _struct(("text_id", L), ("body", S), ("offensive", B)),
     "profiles": _struct(("name", S), ("comment_karma", L), ("link_karma", L),
                         ("has_verified_email", B), ("created_utc", D)),
     "activity": _struct(("item_id", S), ("author", S), ("kind", S), ("subreddit", S), ("score", L),

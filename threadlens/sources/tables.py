@@ -62,6 +62,14 @@ class ForumTables:
     def live_comments(self) -> DataFrame:
         return self.table("live_comments")
 
+    @cached_property
+    def live_rechecks(self) -> DataFrame:
+        return self.table("live_rechecks")
+
+    @cached_property
+    def rated_texts(self) -> DataFrame:
+        return self.table("rated_texts")
+
     @cached_property
     def profiles(self) -> DataFrame:
         return self.table("profiles")
