@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.batches import frugal, mix, slices, text_bytes, word_spans
-from threadlens.operators.common import materialize
+from threadlens.operators.common import bounded_broadcast, materialize
 
 FILTER_BITS = 27
 SHARD_WORDS = 1_000_000
@@ -425,7 +425,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, per_langua
     totals = known.where("part = ''").select("lang", "n")
     scored = (cuts.join(known.select("lang", F.col("part").alias("left"), F.col("n").alias("l")), ["lang", "left"])
               .join(known.select("lang", F.col("part").alias("right"), F.col("n").alias("r")), ["lang", "right"])
-              .join(totals, "lang")
+              .join(bounded_broadcast(totals), "lang")
               .withColumn("over", exact("a") * exact("n") * F.lit(scale)).withColumn("under", exact("l") * exact("r"))
               .withColumn("score", F.expr("`over` div `under`")))
     weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
