@@ -34,7 +34,7 @@ def _worded(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", T.words(T.body_or_empty()))
 
 
-def fit_profanity(train: DataFrame, buckets: int = 1 << 16, penalty: float = 0.005) -> PipelineModel:
+def fit_profanity(train: DataFrame, buckets: int = 1 << 16, penalty: float = 1e-4) -> PipelineModel:
     """Fit the model on ``body`` and ``label``. Its size follows ``buckets``, not the texts."""
     return Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="word_vector", numFeatures=buckets, binary=True),
