@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threadlens.operators import influence
 from threadlens.operators import threads as ops
 from threadlens.operators.common import materialize
 from threadlens.plans.ingest import COMMENT_TABLE_CTES, comment_table
@@ -42,6 +44,17 @@ def read_threads(spark: SparkSession, base: str) -> DataFrame:
         "chosen_id", "comment_id", "distance", "position", "author", "body")
 
 
+def author_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Influence of every author who wrote or drew a reply, beside the replies they drew and
+    the misinformation (comments voted below -10) they posted."""
+    comments, nodes = _nodes(spark, base)
+    posted = (comments.where(F.col("score") < -10)
+              .groupBy("author").agg(F.count("*").alias("misinformation")))
+    ranked = influence.influence(influence.counted_replies(nodes))
+    return ranked.join(posted, "author", "left").select(
+        "author", "influence", "replies", F.coalesce("misinformation", F.lit(0)).alias("misinformation"))
+
+
 def network_features(spark: SparkSession, base: str) -> DataFrame:
     """The six reply-network columns of every top-level comment."""
     comments, nodes = _nodes(spark, base)
@@ -131,6 +144,14 @@ network AS (
 # The same chain without the comment-table CTEs, for composing larger queries.
 TREE_PART = TREE_CTES.removeprefix(COMMENT_TABLE_CTES)
 
+# Counted replies between authors; the influence itself is the solution of a linear system.
+AUTHOR_REPLIES_SQL = f"""WITH {TREE_CTES}
+SELECT e.author, p.author AS answered, count(*) AS replies
+FROM edges e JOIN nodes p ON p.comment_id = e.parent_comment_id AND p.post_id = e.post_id
+WHERE e.author <> p.author AND e.author <> '[deleted]' AND p.author <> '[deleted]'
+GROUP BY e.author, p.author
+"""
+
 COMMENT_ROOTS_SQL = f"""WITH {TREE_CTES}
 SELECT n.comment_id, n.post_id, w.root_id, w.depth::BIGINT AS depth
 FROM nodes n LEFT JOIN walk w ON w.comment_id = n.comment_id
