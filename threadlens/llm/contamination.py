@@ -23,7 +23,7 @@ from threadlens.llm.batches import frugal, slices, text_bytes, word_hashes
 
 STEP = 12          # words from one passage to the next; a passage has twice as many
 RANK = 96          # singular vectors
-MAX_SHARE = 0.01   # terms of more passages than this tell little
+MAX_SHARE = 1.0    # search by terms of at most this share of passages; 1 means every term
 MIN_COSINE = 0.5
 MIN_COMMON = 0.7   # share of an item's words found in order
 MIN_ANSWER = 0.5   # the same for its last quarter
@@ -70,10 +70,10 @@ class _Terms:
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         return np.where(self.terms[at] == words, at, -1)
 
-    def keep(self, counts: np.ndarray, passages: float) -> None:
-        """Search only by terms of at most a hundredth of all passages, and by the eight
+    def keep(self, counts: np.ndarray, passages: float, max_share: float) -> None:
+        """Search only by terms of at most a share ``max_share`` of all passages, and by the eight
         rarest terms of every item and of its passages. Words are still numbered and compared in full."""
-        chosen = counts <= MAX_SHARE * passages
+        chosen = counts <= max_share * passages
         for own in self.parts:
             different = np.unique(own)
             chosen[different[np.argsort(counts[different], kind="stable")[:8]]] = True
@@ -156,7 +156,8 @@ def _summed(texts: DataFrame, width: int, size: int, per_task) -> np.ndarray:
     return table.reshape(-1, width)[:size]
 
 
-def latent_terms(texts: DataFrame, terms: _Terms, rank: int = RANK, seed: int = 11) -> np.ndarray:
+def latent_terms(texts: DataFrame, terms: _Terms, max_share: float = MAX_SHARE, rank: int = RANK,
+                 seed: int = 11) -> np.ndarray:
     """For each term, its inverse document frequency times its leading singular vectors."""
     size = len(terms.terms)
     rank = min(rank, size)
@@ -172,7 +173,7 @@ def latent_terms(texts: DataFrame, terms: _Terms, rank: int = RANK, seed: int =
     # vectors would describe the most frequent words, which all passages share.
     weights = np.log((1 + counts[:, 1].max()) / (1 + counts[:, 0])) / np.sqrt(1 + counts[:, 0])
     weights = weights.astype(np.float32)[:, None]
-    terms.keep(counts[:, 0], counts[:, 1].max())
+    terms.keep(counts[:, 0], counts[:, 1].max(), max_share)
     weights[~terms.chosen] = 0
     probe = weights * np.random.default_rng(seed).standard_normal((size, rank)).astype(np.float32)
 
@@ -207,9 +208,9 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+def _search(docs: DataFrame, items: list[tuple[int, str]], max_share: float) -> DataFrame:
     terms = _Terms([text for _, text in items])
-    latent = latent_terms(docs.select("text"), terms)
+    latent = latent_terms(docs.select("text"), terms, max_share)
     centres = _unit(np.stack([latent[own].sum(axis=0) for own in terms.parts]))
     owners = terms.owners
     step = min(1 << 12, max(1, (1 << 24) // len(centres)))  # passages compared at a time, to bound memory
@@ -255,15 +256,18 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     return docs.mapInArrow(frugal(of_batches), kinds)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS,
+                 max_share: float = MAX_SHARE) -> DataFrame:
     """Every document and benchmark item it contains: ``doc_id``, ``item_id``, ``cosine`` of
     the nearest passage, and the shares of the item's words (``common``) and of its ending
     (``answer``) that the document holds in order.
 
-    All documents are searched for ``block_items`` items at a time, or fewer long ones, so what tasks receive
-    does not grow with the benchmark. Items without words match nothing, nor do null or
-    empty texts. Repeated rows of a document are reported as often as they occur; columns
-    other than ``doc_id``, ``text`` and ``item_id`` are ignored.
+    All documents are searched for ``block_items`` items at a time, or fewer long ones, so what
+    tasks receive does not grow with the benchmark. Every term counts in the search; with a
+    smaller ``max_share``, only terms of at most that share of all passages do, and each item's
+    eight rarest. Items without words match nothing, nor do null or empty texts. Repeated rows of
+    a document are reported as often as they occur; columns other than ``doc_id``, ``text`` and
+    ``item_id`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, cosine double, common double, answer double")
@@ -274,5 +278,5 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK
         block.append(tuple(item))
         chars += len(item.text)
         if len(block) == block_items or chars >= BLOCK_CHARS:
-            found, block, chars = found.union(_search(docs, block)), [], 0
-    return found.union(_search(docs, block)) if block else found
+            found, block, chars = found.union(_search(docs, block, max_share)), [], 0
+    return found.union(_search(docs, block, max_share)) if block else found

@@ -52,6 +52,11 @@ def _record(record_id: str, url: str | None, payload: bytes, refers_to: str | No
     return packer.compress(data) + packer.flush()
 
 
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of an address. Hadoop's names for S3 are known to Arrow as ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """Write one archive per partition below ``folder`` and return ``file`` and ``size``.
 
@@ -61,7 +66,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = fs.FileSystem.from_uri(folder)
+        files, base = _open(folder)
         files.create_dir(base, recursive=True)
         name, size, out = f"{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
@@ -137,7 +142,7 @@ def _parsed(data: bytes) -> tuple:
 
 def range_records(file: str, start: int, end: int) -> Iterator[tuple]:
     """Records of one archive that start at ``start`` or later and before ``end``."""
-    files, path = fs.FileSystem.from_uri(file)
+    files, path = _open(file)
     with files.open_input_file(path) as source:
         window, synced = _Window(source, start), False
         while window.offset < end:
