@@ -55,6 +55,9 @@ def test_null_feature_fails_but_null_email_flag_is_zero(spark):
     rows = spark.createDataFrame([("a", None), ("b", 1.0)], "comment_id string, golds double")
     with pytest.raises(prepare.NullFeatureError):
         prepare.check_features(rows, ["golds"])
+    flags = spark.createDataFrame([("a", None), ("b", True), ("c", False)], "comment_id string, user_email_verified boolean")
+    matrix = flags.select("comment_id", *prepare.feature_columns(["user_email_verified"]))
+    assert dict(prepare.check_features(matrix, ["user_email_verified"]).collect()) == {"a": 0.0, "b": 1.0, "c": 0.0}
 
 
 def test_standardisation_uses_population_deviation_and_zero_for_constants(spark):
