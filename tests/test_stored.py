@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from threadlens.models import classifiers
+from threadlens.operators.dataset import attach_history_maps
 from threadlens.plans import dataset, models, text
-from threadlens.schemas import DATASET
+from threadlens.schemas import DATASET, DATASET_ROWS, HISTORY_MAPS, USERS
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +28,22 @@ def test_load_stored_posts_matches_sql(spark, base):
     assert_same(dataset.load_stored_posts(spark, base), base, dataset.LOAD_STORED_POSTS_SQL)
 
 
+def test_history_maps_are_stored_once_per_author(spark, base):
+    folder = dataset._stored(spark, base)
+    assert not {*HISTORY_MAPS} & {*spark.read.parquet(f"{folder}/dataset").columns}
+    assert {*HISTORY_MAPS} < {*spark.read.parquet(f"{folder}/users").columns}
+
+
+def test_every_comment_of_a_busy_author_gets_the_maps(spark):
+    # Made-up rows: one author with many comments, one with a single comment, one with none.
+    row = dict.fromkeys(DATASET_ROWS.fieldNames())
+    comments = [row | {"comment_id": f"c{k}", "author": "busy" if k else "calm"} for k in range(12)]
+    users = [dict.fromkeys(USERS.fieldNames()) | {"author": name} | dict.fromkeys(HISTORY_MAPS, {name: 1}) for name in ("busy", "calm", "mute")]
+    whole = attach_history_maps(spark.createDataFrame(comments, DATASET_ROWS), spark.createDataFrame(users, USERS), together=3)
+    assert whole.columns == DATASET.fieldNames()
+    assert sorted((r.comment_id, *r.subreddit_post_karma) for r in whole.collect()) == sorted((r["comment_id"], r["author"]) for r in comments)
+
+
 def test_only_chosen_partitions_are_read(spark, base):
     plan = dataset.load_stored_posts(spark, base)._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(post_id" in plan and "dynamicpruning" in plan
