@@ -47,6 +47,21 @@ def test_applying_looks_again_changes_nothing(spark, odd_dir, tmp_path):
     assert once == sorted(map(str, maintenance.apply_rechecks(spark, path, tables.live_rechecks).collect()))
 
 
+def test_comments_of_chosen_posts_are_not_dealt_by_post(spark, odd_dir):
+    from threadlens.operators import storage
+    from threadlens.sources import ForumTables
+
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        tables = ForumTables(spark, odd_dir)
+        plan = storage.load_post_rows(tables.comment_ids, tables.posts)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_profanity_model_beats_the_commoner_label(spark, sf001):
     rows = models.learned_profanity(spark, sf001).collect()
     rated = [r for r in rows if r.source == "rated"]
