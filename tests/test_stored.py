@@ -1,7 +1,9 @@
 """Stored datasets, and models applied to comments without a label."""
 
 import os
+import re
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,21 @@ def test_history_maps_are_stored_once_per_author(spark, base):
     assert {*HISTORY_MAPS} < {*spark.read.parquet(f"{folder}/users").columns}
 
 
+def test_a_build_leaves_no_shuffle_files(spark, odd_dir):
+    def shuffles():
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {*re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" "))}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, kept = shuffles(), spark.conf.get(setting)
+    dataset._build(spark, odd_dir)
+    until = time.monotonic() + 10  # files are removed in the background
+    while shuffles() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert spark.conf.get(setting) == kept
+
+
 def test_every_comment_of_a_busy_author_gets_the_maps(spark):
     # Made-up rows: one author with many comments, one with a single comment, one with none.
     row = dict.fromkeys(DATASET_ROWS.fieldNames())
